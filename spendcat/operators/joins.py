@@ -1,0 +1,29 @@
+"""Lookup joins whose strategy depends on a checked size.
+
+A lookup (taxonomy, inventory) is broadcast only after a bounded probe
+proves it has at most ``max_broadcast_rows`` rows; the probe reads no more
+than that many rows plus one. A lookup that is larger, or whose size is not
+checked, goes through a shuffle join, where adaptive execution splits the
+skewed partitions that a hot contract id produces.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup may have and still be broadcast; at ~200 bytes a row this
+# stays well under the 8 GB broadcast limit and the executors' memory.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows, reading at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven small; otherwise return it unchanged."""
+    if max_rows is not None and max_rows > 0 and has_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
