@@ -8,6 +8,8 @@ the two lookups, and the whole chain scans the archive once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,14 +88,17 @@ def typed_working_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def valid_transactions(archive: DataFrame, null_parent: str = "fallback") -> DataFrame:
+def valid_transactions(archive: DataFrame, null_parent: str = "fallback", carry: Sequence[str] = ()) -> DataFrame:
     """In-scope rows, narrowed to the 13 working columns, with contract id last.
 
     Typing happens after the filter and the projection, so the scan reads
-    only these columns and the filter reaches Parquet.
+    only these columns and the filter reaches Parquet. ``carry`` names
+    extra input columns to keep at the end, such as a change sequence.
     """
-    require_columns(archive, WORKING_COLUMNS, "archive")
-    return archive.filter(is_valid()).select(*typed_working_columns(archive), contract_id(null_parent).alias(CONTRACT_ID))
+    require_columns(archive, [*WORKING_COLUMNS, *carry], "archive")
+    return archive.filter(is_valid()).select(
+        *typed_working_columns(archive), contract_id(null_parent).alias(CONTRACT_ID), *carry
+    )
 
 
 def join_inventory(
@@ -128,13 +133,14 @@ def enrich_archive(
     taxonomy: DataFrame,
     null_parent: str = "fallback",
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Valid rows joined to inventory and taxonomy, contract id first; no deduplication."""
-    tx = valid_transactions(archive, null_parent)
+    tx = valid_transactions(archive, null_parent, carry)
     with_inventory = join_inventory(tx, inventory, max_broadcast_rows)
     enriched = join_taxonomy(with_inventory, taxonomy, max_broadcast_rows)
     inv_extra = [c for c in inventory.columns if c != CONTRACT_ID]
-    return enriched.select(CONTRACT_ID, *WORKING_COLUMNS, *inv_extra, *taxonomy.columns)
+    return enriched.select(CONTRACT_ID, *WORKING_COLUMNS, *inv_extra, *taxonomy.columns, *carry)
 
 
 def invalid_rows(archive: DataFrame) -> DataFrame:

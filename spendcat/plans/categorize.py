@@ -26,12 +26,13 @@ def categorize(
     taxonomy_columns: Sequence[str],
     rules: Sequence[Rule] = DEFAULT_RULES,
     keep_rule_id: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Apply the rules and blank level 2 of excluded rows over an enriched archive."""
     ruled = apply_rules(enriched, rules, keep_rule_id=True)
     blanked = blank_excluded_level2(ruled)
     cols = categorized_order(inventory_columns, taxonomy_columns)
-    return blanked.select(*cols, *([RULE_ID] if keep_rule_id else []))
+    return blanked.select(*cols, *([RULE_ID] if keep_rule_id else []), *carry)
 
 
 def categorize_spend(
@@ -42,10 +43,12 @@ def categorize_spend(
     null_parent: str = "fallback",
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
     keep_rule_id: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The whole job as one lazy plan: clean, enrich, apply the rules, blank level 2.
 
     One row per joined row; nothing is collected, cached or deduplicated.
+    ``carry`` names extra input columns to keep at the end.
     """
-    enriched = enrich_archive(archive, inventory, taxonomy, null_parent, max_broadcast_rows)
-    return categorize(enriched, inventory.columns, taxonomy.columns, rules, keep_rule_id)
+    enriched = enrich_archive(archive, inventory, taxonomy, null_parent, max_broadcast_rows, carry)
+    return categorize(enriched, inventory.columns, taxonomy.columns, rules, keep_rule_id, carry)

@@ -57,7 +57,10 @@ def level_after_sql(level: str, rule_col: str, rules=DEFAULT_RULES) -> str:
     return f"CASE {' '.join(branches)} ELSE {level} END"
 
 
-VALID_TRANSACTIONS_SQL = """
+def valid_transactions_sql(source: str = "spend_archive", carry: tuple[str, ...] = ()) -> str:
+    """In-scope rows of ``source`` with typed amount and date and the contract id."""
+    extra = "".join(f", {c}" for c in carry)
+    return f"""
 SELECT award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type, product_or_service_code,
        naics_code, award_description,
        TRY_CAST(federal_action_obligation AS DOUBLE) AS federal_action_obligation,
@@ -65,25 +68,31 @@ SELECT award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type, product
        CAST(TRY_STRPTIME(action_date, '%Y-%m-%d') AS DATE) AS action_date,
        funding_agency_name, awarding_agency_name,
        CASE WHEN length(parent_award_id_piid) >= 3 THEN parent_award_id_piid ELSE award_id_piid END
-         AS unique_contract_id
-FROM spend_archive
+         AS unique_contract_id{extra}
+FROM {source}
 WHERE length(product_or_service_code) = 4
   AND (award_or_idv_flag = 'AWARD' OR (award_or_idv_flag = 'IDV' AND idv_type = 'IDC'))
 """
 
-ENRICHED_ARCHIVE_SQL = f"""
+
+def enriched_archive_sql(source: str = "spend_archive", carry: tuple[str, ...] = ()) -> str:
+    extra = "".join(f", t.{c}" for c in carry)
+    return f"""
 SELECT t.unique_contract_id, t.award_or_idv_flag, t.parent_award_id_piid, t.award_id_piid, t.idv_type,
        t.product_or_service_code, t.naics_code, t.award_description, t.federal_action_obligation,
        t.recipient_name, t.contract_transaction_unique_key, t.action_date, t.funding_agency_name,
        t.awarding_agency_name, i.contract_name, i.vehicle_type, i.managing_agency, i.period_start,
        i.period_end, i.ceiling_amount, i.solution_status, x.psc_code, x.v2_level_1_category,
-       x.v2_level_2_category, x.v2_level_3_category, x.psc_name
-FROM ({VALID_TRANSACTIONS_SQL}) t
+       x.v2_level_2_category, x.v2_level_3_category, x.psc_name{extra}
+FROM ({valid_transactions_sql(source, carry)}) t
 LEFT JOIN contract_inventory i ON t.unique_contract_id = i.unique_contract_id
 LEFT JOIN category_taxonomy x ON t.product_or_service_code = x.psc_code
 """
 
-RULED_ARCHIVE_SQL = f"""
+
+def ruled_archive_sql(source: str = "spend_archive", carry: tuple[str, ...] = ()) -> str:
+    extra = "".join(f", {c}" for c in carry)
+    return f"""
 SELECT unique_contract_id, award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type,
        product_or_service_code, naics_code, award_description, federal_action_obligation, recipient_name,
        contract_transaction_unique_key, action_date, funding_agency_name, awarding_agency_name,
@@ -92,21 +101,30 @@ SELECT unique_contract_id, award_or_idv_flag, parent_award_id_piid, award_id_pii
        {level_after_sql('v2_level_1_category', 'rule_id')} AS v2_level_1_category,
        {level_after_sql('v2_level_2_category', 'rule_id')} AS v2_level_2_category,
        {level_after_sql('v2_level_3_category', 'rule_id')} AS v2_level_3_category,
-       psc_name, rule_id
-FROM (SELECT *, {winning_rule_sql()} AS rule_id FROM ({ENRICHED_ARCHIVE_SQL}))
+       psc_name, rule_id{extra}
+FROM (SELECT *, {winning_rule_sql()} AS rule_id FROM ({enriched_archive_sql(source, carry)}))
 """
 
-CATEGORIZED_SPEND_SQL = f"""
+
+def categorized_spend_sql(source: str = "spend_archive", carry: tuple[str, ...] = ()) -> str:
+    extra = "".join(f", {c}" for c in carry)
+    return f"""
 SELECT unique_contract_id, award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type,
        product_or_service_code, naics_code, award_description, federal_action_obligation, recipient_name,
        contract_transaction_unique_key, action_date, funding_agency_name, awarding_agency_name,
        contract_name, vehicle_type, managing_agency, period_start, period_end, ceiling_amount,
        solution_status, psc_code, v2_level_1_category, v2_level_3_category, psc_name,
-       CASE WHEN v2_level_1_category = 'Excluded' THEN '' ELSE v2_level_2_category END AS v2_level_2_category
-FROM ({RULED_ARCHIVE_SQL})
+       CASE WHEN v2_level_1_category = 'Excluded' THEN '' ELSE v2_level_2_category END AS v2_level_2_category{extra}
+FROM ({ruled_archive_sql(source, carry)})
 """
 
 
+VALID_TRANSACTIONS_SQL = valid_transactions_sql()
+ENRICHED_ARCHIVE_SQL = enriched_archive_sql()
+RULED_ARCHIVE_SQL = ruled_archive_sql()
+CATEGORIZED_SPEND_SQL = categorized_spend_sql()
+
+
 def with_categorized(body: str) -> str:
     """SQL that first names the categorized rows ``categorized``, then runs ``body``."""
     return f"WITH categorized AS MATERIALIZED ({CATEGORIZED_SPEND_SQL})\n{body}"
