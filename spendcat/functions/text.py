@@ -1,17 +1,19 @@
 """Keyword search and report formatting.
 
 Keyword conditions are case-insensitive substring searches that fold ASCII
-letters only, as a Java regular expression with ``(?i)`` does. Upper-casing
-only ``a``-``z`` with ``translate`` and then testing ``contains`` gives the
-same answer without a regex engine, stays inside generated code and lets
-each keyword be tested on its own for the audit reports.
+letters only. A rule's whole keyword list becomes one Java regular
+expression, ``(?i)`` plus the quoted keywords as alternatives: Java's
+``(?i)`` folds only ASCII letters, the pattern is a literal compiled once
+per task, and one ``rlike`` keeps the generated code of a 15-rule plan
+small. Reports that need to know *which* keywords hit upper-case ``a``-``z``
+with ``translate`` once per row and test each keyword with ``contains``,
+which gives the same answer.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ def _folded(keyword: str) -> str:
     return keyword.translate(str.maketrans(string.ascii_lowercase, string.ascii_uppercase))
 
 
+def keyword_pattern(keywords: Sequence[str]) -> str:
+    """A Java regex matching any keyword as a literal, ASCII letters case-insensitive."""
+    quoted = [r"\Q" + k + r"\E" for k in dict.fromkeys(keywords)]
+    return "(?i)(?:" + "|".join(quoted) + ")"
+
+
 def contains_any(col: Column | str, keywords: Sequence[str]) -> Column:
     """True when the text holds any keyword (ASCII case folded); false for null text.
 
@@ -34,19 +42,29 @@ def contains_any(col: Column | str, keywords: Sequence[str]) -> Column:
     """
     if not keywords:
         return F.lit(False)
-    folded = ascii_upper(col)
-    hits = [folded.contains(_folded(k)) for k in dict.fromkeys(keywords)]
-    return F.coalesce(reduce(lambda a, b: a | b, hits), F.lit(False))
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c.rlike(keyword_pattern(keywords)), F.lit(False))
 
 
 def keyword_hits(col: Column | str, keywords: Sequence[str]) -> Column:
-    """Array of the distinct keywords the text holds, in list order; empty for null text."""
-    folded = ascii_upper(col)
-    unique = list(dict.fromkeys(keywords))
+    """Array of the distinct keywords the text holds, in list order; empty for null text.
+
+    The folded text is bound once per row by an outer lambda, so the keyword
+    list is scanned against it without re-folding and without one generated
+    expression per keyword.
+    """
+    unique = [_folded(k) for k in dict.fromkeys(keywords)]
+    originals = list(dict.fromkeys(keywords))
+    empty = F.array().cast("array<string>")
     if not unique:
-        return F.array().cast("array<string>")
-    tagged = [F.when(folded.contains(_folded(k)), F.lit(k)) for k in unique]
-    return F.coalesce(F.array_compact(F.array(*tagged)), F.array().cast("array<string>"))
+        return empty
+    pairs = F.array(*[F.struct(F.lit(u).alias("f"), F.lit(o).alias("k")) for u, o in zip(unique, originals)])
+
+    def hits_in(text):
+        return F.transform(F.filter(pairs, lambda p: text.contains(p["f"])), lambda p: p["k"])
+
+    bound = F.transform(F.array(ascii_upper(col)), hits_in)[0]
+    return F.coalesce(bound, empty)
 
 
 def currency(amount: Column | str) -> Column:

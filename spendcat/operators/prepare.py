@@ -34,22 +34,31 @@ from spendcat.schema import (
 
 
 def valid_psc() -> Column:
-    """The code has exactly four characters, untrimmed; null fails."""
-    return F.coalesce(F.length(PSC) == 4, F.lit(False))
+    """The code has exactly four characters, untrimmed; null gives null, which a filter drops.
+
+    Kept free of ``coalesce`` so Catalyst can derive ``IsNotNull`` and push it
+    into the Parquet scan.
+    """
+    return F.length(PSC) == 4
 
 
 def in_scope_flag() -> Column:
     """Awards (flag exactly ``AWARD``) or IDC vehicles (``IDV`` with type ``IDC``)."""
     is_award = F.col(FLAG) == "AWARD"
     is_idc = (F.col(FLAG) == "IDV") & (F.col(IDV_TYPE) == "IDC")
-    return F.coalesce(is_award | is_idc, F.lit(False))
+    return is_award | is_idc
 
 
 def is_valid() -> Column:
-    """The validity test the categorization applies before any join."""
+    """The validity test the categorization applies before any join; usable as a filter."""
     return valid_psc() & in_scope_flag()
 
 
+def is_valid_or_false() -> Column:
+    """The validity test with null read as false, for negation."""
+    return F.coalesce(is_valid(), F.lit(False))
+
+
 def contract_id(null_parent: str = "fallback") -> Column:
     """The contract a transaction rolls up to.
 
@@ -149,7 +158,8 @@ def invalid_rows(archive: DataFrame) -> DataFrame:
     ``bad_psc`` when the code is null or not four characters, else
     ``out_of_scope_flag``. Valid plus invalid rows equal the archive.
     """
-    reason = F.when(~valid_psc(), F.lit("bad_psc")).otherwise(F.lit("out_of_scope_flag"))
-    return archive.filter(~is_valid()).select(
+    bad_psc = ~F.coalesce(valid_psc(), F.lit(False))
+    reason = F.when(bad_psc, F.lit("bad_psc")).otherwise(F.lit("out_of_scope_flag"))
+    return archive.filter(~is_valid_or_false()).select(
         "contract_transaction_unique_key", PSC, FLAG, IDV_TYPE, AMOUNT, reason.alias("reason")
     )

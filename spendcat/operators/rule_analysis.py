@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcat.operators.rules import Rule, apply_rules, blank_excluded_level2, matched_rule_ids, winning_rule
+from spendcat.operators.rules import Rule, apply_rules, matched_rule_ids, winning_rule
 from spendcat.schema import AMOUNT, KEY, L1, L2, L3, RULE_ID
 
 
@@ -60,7 +60,7 @@ def rule_overlap_pairs(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def rule_precedence_losses(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows matched by two or more rules: every rule that matched, the winner, final levels."""
     flagged = enriched.withColumn("matched_rules", matched_rule_ids(rules)).filter(F.size("matched_rules") >= 2)
-    final = blank_excluded_level2(apply_rules(flagged, rules))
+    final = apply_rules(flagged, rules, blank=True)
     return final.select(
         KEY, "matched_rules", F.col(RULE_ID).alias("winning_rule"), L1, L2, L3
     )

@@ -153,16 +153,54 @@ def _level_after(rules: Sequence[Rule], level: str, winner: Column) -> Column:
     return expr.otherwise(F.col(level))
 
 
-def apply_rules(enriched: DataFrame, rules: Sequence[Rule], keep_rule_id: bool = True) -> DataFrame:
+def _outcome(rule_id: Column, l1: Column, l2: Column, l3: Column, blank: bool, l1_is_excluded: bool | None) -> Column:
+    if blank:
+        if l1_is_excluded is True:
+            l2 = F.lit("")
+        elif l1_is_excluded is None:
+            l2 = F.when(l1 == EXCLUDED, F.lit("")).otherwise(l2)
+    return F.struct(rule_id.alias(RULE_ID), l1.alias(L1), l2.alias(L2), l3.alias(L3))
+
+
+def rule_outcome(rules: Sequence[Rule], blank: bool = False) -> Column:
+    """Struct of the winning rule id and the three levels it leaves, in one ``CASE``.
+
+    Each branch holds the final levels of its rule, so the winner is found
+    once and nothing downstream repeats the rule predicates, even when
+    Catalyst pushes a filter on a level through this projection. With
+    ``blank`` the level 2 of excluded rows is already emptied.
+    """
+    original = (F.col(L1), F.col(L2), F.col(L3))
+
+    def branch(rule: Rule | None) -> Column:
+        if rule is None:
+            return _outcome(F.lit(None).cast("string"), *original, blank, None)
+        assigned = dict(rule.assign)
+        levels = [F.lit(assigned[lvl]) if lvl in assigned else col for lvl, col in zip((L1, L2, L3), original)]
+        excluded = (assigned[L1] == EXCLUDED) if L1 in assigned else None
+        return _outcome(F.lit(rule.rule_id), *levels, blank, excluded)
+
+    ordered = list(reversed(rules))
+    if not ordered:
+        return branch(None)
+    expr = F.when(ordered[0].predicate(), branch(ordered[0]))
+    for rule in ordered[1:]:
+        expr = expr.when(rule.predicate(), branch(rule))
+    return expr.otherwise(branch(None))
+
+
+def apply_rules(enriched: DataFrame, rules: Sequence[Rule], keep_rule_id: bool = True, blank: bool = False) -> DataFrame:
     """Apply an ordered rule set to every row at once; the last matching rule wins.
 
-    The winner is computed in its own projection and the levels are derived
-    from it, so each rule predicate is evaluated at most once per row.
+    The winner and its levels come from one struct-valued ``CASE``, so each
+    rule predicate is evaluated at most once per row. Columns keep their
+    places; ``rule_id`` is added last.
     """
-    with_winner = enriched.withColumn(RULE_ID, winning_rule(rules))
-    winner = F.col(RULE_ID)
-    out = with_winner.withColumns({lvl: _level_after(rules, lvl, winner) for lvl in (L1, L2, L3)})
-    return out if keep_rule_id else out.drop(RULE_ID)
+    with_outcome = enriched.withColumn("_outcome", rule_outcome(rules, blank))
+    cols = [F.col("_outcome")[c].alias(c) if c in (L1, L2, L3) else F.col(c) for c in enriched.columns]
+    if keep_rule_id:
+        cols.append(F.col("_outcome")[RULE_ID].alias(RULE_ID))
+    return with_outcome.select(*cols)
 
 
 def blank_excluded_level2(df: DataFrame) -> DataFrame:

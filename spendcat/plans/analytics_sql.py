@@ -16,3 +16,13 @@ reach(id, comp) AS (SELECT id, id FROM nodes UNION SELECT e.dst, r.comp FROM rea
 fam AS (SELECT id, min(comp) AS family_id FROM reach GROUP BY id)
 SELECT id AS piid, family_id, count(*) OVER (PARTITION BY family_id) AS family_size FROM fam
 """
+
+# Every archive row with amount and action date typed, other text unchanged.
+TYPED_ARCHIVE_SQL = """
+SELECT contract_transaction_unique_key, award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type,
+       modification_number, product_or_service_code, naics_code, award_description,
+       TRY_CAST(federal_action_obligation AS DOUBLE) AS federal_action_obligation, recipient_name,
+       CAST(TRY_STRPTIME(action_date, '%Y-%m-%d') AS DATE) AS action_date, funding_agency_name,
+       awarding_agency_name, last_modified_date, archive_part
+FROM spend_archive
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spendcat.operators.catalog import DEFAULT_RULES
 from spendcat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from spendcat.operators.prepare import enrich_archive
-from spendcat.operators.rules import Rule, apply_rules, blank_excluded_level2
+from spendcat.operators.rules import Rule, apply_rules
 from spendcat.schema import CONTRACT_ID, L2, RULE_ID, WORKING_COLUMNS
 
 
@@ -29,8 +29,7 @@ def categorize(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Apply the rules and blank level 2 of excluded rows over an enriched archive."""
-    ruled = apply_rules(enriched, rules, keep_rule_id=True)
-    blanked = blank_excluded_level2(ruled)
+    blanked = apply_rules(enriched, rules, keep_rule_id=True, blank=True)
     cols = categorized_order(inventory_columns, taxonomy_columns)
     return blanked.select(*cols, *([RULE_ID] if keep_rule_id else []), *carry)
 

@@ -222,3 +222,57 @@ EXCLUDED_WITH_REASON_SQL = rule_matches_sql(rules_by_id(("R10",)))
 EXCLUDED_BY_AGENCY_SQL = rule_matches_sql(rules_by_id(("R11",)))
 EXCLUDED_BY_DESCRIPTION_SQL = rule_matches_sql(rules_by_id(("R12", "R14", "R15")))
 EXCLUDED_BY_VENDOR_SQL = rule_matches_sql(rules_by_id(("R13",)))
+
+_ENRICHED_ALL = ENRICHED_COLUMNS + ", v2_level_1_category, v2_level_2_category, v2_level_3_category, psc_name"
+
+UPSERT_BY_KEY_SQL = f"""
+WITH e AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL}),
+u AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql(rules_by_id(("R11",)))}))
+SELECT * FROM e
+WHERE contract_transaction_unique_key IS NULL
+   OR contract_transaction_unique_key NOT IN (SELECT contract_transaction_unique_key FROM u
+                                              WHERE contract_transaction_unique_key IS NOT NULL)
+UNION ALL
+SELECT * FROM u
+"""
+
+
+def key_replacement_sql(rules=DEFAULT_RULES) -> str:
+    """Replacement by key, rule after rule, written as one step per rule."""
+    steps = [f"s0 AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({ENRICHED_ARCHIVE_SQL}))"]
+    for i, rule in enumerate(rules, start=1):
+        m = f"m{i}"
+        steps.append(f"{m} AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql((rule,))}))")
+        steps.append(
+            f"s{i} AS MATERIALIZED (SELECT * FROM s{i - 1} WHERE contract_transaction_unique_key IS NULL "
+            f"OR contract_transaction_unique_key NOT IN (SELECT contract_transaction_unique_key FROM {m} "
+            f"WHERE contract_transaction_unique_key IS NOT NULL) UNION ALL SELECT * FROM {m})"
+        )
+    last = f"s{len(rules)}"
+    return "WITH " + ",\n".join(steps) + f"""
+SELECT unique_contract_id, award_or_idv_flag, parent_award_id_piid, award_id_piid, idv_type,
+       product_or_service_code, naics_code, award_description, federal_action_obligation, recipient_name,
+       contract_transaction_unique_key, action_date, funding_agency_name, awarding_agency_name,
+       contract_name, vehicle_type, managing_agency, period_start, period_end, ceiling_amount,
+       solution_status, psc_code, v2_level_1_category, v2_level_3_category, psc_name,
+       CASE WHEN v2_level_1_category = 'Excluded' THEN '' ELSE v2_level_2_category END AS v2_level_2_category
+FROM {last}
+"""
+
+
+KEY_REPLACEMENT_SQL = key_replacement_sql()
+
+_CURRENCY = (
+    "CASE WHEN federal_action_obligation IS NULL THEN NULL ELSE "
+    "(CASE WHEN federal_action_obligation < 0 THEN '-$' ELSE '$' END) || format('{:,.2f}', abs(federal_action_obligation)) END"
+)
+
+RULE_AUDIT_SQL = f"""
+WITH a AS (
+  SELECT rule_id, contract_transaction_unique_key, v2_level_1_category, v2_level_2_category, v2_level_3_category,
+         federal_action_obligation FROM ({rule_matches_sql(DEFAULT_RULES)})
+  UNION ALL
+  SELECT 'BLANK', contract_transaction_unique_key, v2_level_1_category, v2_level_2_category, v2_level_3_category,
+         federal_action_obligation FROM ({CATEGORIZED_SPEND_SQL}) WHERE v2_level_1_category = 'Excluded')
+SELECT *, {_CURRENCY} AS currency FROM a
+"""
