@@ -2,9 +2,11 @@
 
 A lookup (taxonomy, inventory) is broadcast only after a bounded probe
 proves it has at most ``max_broadcast_rows`` rows; the probe reads no more
-than that many rows plus one. A lookup that is larger, or whose size is not
-checked, goes through a shuffle join, where adaptive execution splits the
-skewed partitions that a hot contract id produces.
+than that many rows plus one. A larger lookup goes through a shuffle join
+in which hot keys are salted: keys that hold at least ``hot_fraction`` of a
+sample of the left side are spread over ``salts`` buckets on the left and
+their few lookup rows are copied to every bucket. The hot-key list is
+bounded by ``1 / hot_fraction`` entries, so it is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -27,3 +29,64 @@ def maybe_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     if max_rows is not None and max_rows > 0 and has_at_most(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_fraction: float = 0.001,
+    sample_fraction: float = 0.01,
+    seed: int = 17,
+    min_sampled: int = 10,
+) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of a Bernoulli sample of ``df``; at most ``1 / hot_fraction`` rows.
+
+    A key also needs ``min_sampled`` sampled rows, so a small sample does not
+    call every key hot. Null keys never match in an equi-join, so they are
+    never hot.
+    """
+    sample = df.select(key).filter(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1)).alias("_total"))
+    hot = (F.col("_n") >= F.col("_total") * hot_fraction) & (F.col("_n") >= min_sampled)
+    return counted.crossJoin(F.broadcast(total)).filter(hot).select(key)
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: DataFrame,
+    salts: int = 32,
+) -> DataFrame:
+    """Left equi-join on ``key`` that spreads the rows of hot keys over ``salts`` tasks.
+
+    A left row of a hot key gets a salt from a hash of its whole content, so
+    a recomputed task assigns the same salt. The right rows of hot keys are
+    repeated once per salt; all other keys use salt 0. The result equals
+    ``left.join(right, key, "left")``.
+    """
+    flagged = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    lhs = left.join(flagged, key, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))).otherwise(0)
+    lhs = lhs.withColumn("_salt", salt.cast("int")).drop("_hot")
+    rhs = right.join(flagged, key, "left")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rhs = rhs.withColumn("_salt", F.explode(spread)).drop("_hot")
+    joined = lhs.join(rhs, [key, "_salt"], "left").drop("_salt")
+    return joined.select(*left.columns, *[c for c in right.columns if c != key])
+
+
+def lookup_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    hot_fraction: float = 0.001,
+    salts: int = 32,
+) -> DataFrame:
+    """Left join to a lookup on one key: broadcast when proven small, else salted shuffle join."""
+    if max_broadcast_rows is not None and max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
+        return left.join(F.broadcast(right), key, "left").select(*left.columns, *[c for c in right.columns if c != key])
+    return salted_left_join(left, right, key, hot_keys(left, key, hot_fraction), salts)
+

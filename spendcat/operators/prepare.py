@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcat.functions.parsing import parse_amount, parse_date
-from spendcat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, maybe_broadcast
+from spendcat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_left_join, maybe_broadcast
 from spendcat.schema import (
     ACTION_DATE,
     AMOUNT,
@@ -115,13 +115,14 @@ def join_inventory(
     inventory: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left join on the exact contract id; one id column; duplicate ids repeat rows."""
+    """Left join on the exact contract id; one id column; duplicate ids repeat rows.
+
+    A hot contract id (one parent vehicle can carry a large share of all
+    rows) is salted when the inventory is too large to broadcast.
+    """
     require_columns(inventory, INVENTORY_REQUIRED, "contract inventory")
     check_no_clash(transactions, inventory, [CONTRACT_ID], "contract inventory")
-    right = maybe_broadcast(inventory, max_broadcast_rows)
-    joined = transactions.join(right, on=CONTRACT_ID, how="left")
-    extra = [c for c in inventory.columns if c != CONTRACT_ID]
-    return joined.select(*transactions.columns, *extra)
+    return lookup_left_join(transactions, inventory, CONTRACT_ID, max_broadcast_rows)
 
 
 def join_taxonomy(

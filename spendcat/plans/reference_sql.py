@@ -144,8 +144,13 @@ ENRICHED_COLUMNS = (
 )
 
 
-def rule_matches_sql(rules) -> str:
-    """One row per (rule, matched enriched row), levels set by that rule alone."""
+def rule_matches_sql(rules, source: str | None = None) -> str:
+    """One row per (rule, matched enriched row), levels set by that rule alone.
+
+    ``source`` names a relation holding the enriched rows; by default they
+    are computed inline.
+    """
+    source = source or f"({ENRICHED_ARCHIVE_SQL})"
     parts = []
     for r in rules:
         levels = []
@@ -154,7 +159,7 @@ def rule_matches_sql(rules) -> str:
             levels.append(f"{_quote(value)} AS {level}" if value is not None else level)
         parts.append(
             f"SELECT {ENRICHED_COLUMNS}, {', '.join(levels)}, psc_name, {_quote(r.rule_id)} AS rule_id "
-            f"FROM ({ENRICHED_ARCHIVE_SQL}) WHERE {rule_condition_sql(r)}"
+            f"FROM {source} WHERE {rule_condition_sql(r)}"
         )
     return "\nUNION ALL\n".join(parts)
 
@@ -203,16 +208,21 @@ FROM (SELECT contract_transaction_unique_key, TRY_CAST(federal_action_obligation
 
 
 def matched_keys_sql(rules=DEFAULT_RULES) -> str:
-    return f"SELECT rule_id, contract_transaction_unique_key FROM ({rule_matches_sql(rules)})"
+    return (
+        f"WITH enriched AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL})\n"
+        f"SELECT rule_id, contract_transaction_unique_key FROM ({rule_matches_sql(rules, 'enriched')})"
+    )
 
 
 MATCHED_KEYS_SQL = matched_keys_sql()
 
 ANTI_JOIN_KEYS_SQL = f"""
-SELECT * FROM ({ENRICHED_ARCHIVE_SQL}) e
+WITH enriched AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL}),
+matched AS MATERIALIZED (SELECT contract_transaction_unique_key FROM ({rule_matches_sql(DEFAULT_RULES, 'enriched')}))
+SELECT * FROM enriched e
 WHERE e.contract_transaction_unique_key IS NULL
    OR e.contract_transaction_unique_key NOT IN (
-        SELECT contract_transaction_unique_key FROM ({MATCHED_KEYS_SQL}) WHERE contract_transaction_unique_key IS NOT NULL)
+        SELECT contract_transaction_unique_key FROM matched WHERE contract_transaction_unique_key IS NOT NULL)
 """
 
 RECLASSIFIED_BY_PSC_NAICS_SQL = rule_matches_sql(rules_by_id(("R01", "R02", "R03", "R04", "R05")))
@@ -227,7 +237,7 @@ _ENRICHED_ALL = ENRICHED_COLUMNS + ", v2_level_1_category, v2_level_2_category,
 
 UPSERT_BY_KEY_SQL = f"""
 WITH e AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL}),
-u AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql(rules_by_id(("R11",)))}))
+u AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql(rules_by_id(("R11",)), 'e')}))
 SELECT * FROM e
 WHERE contract_transaction_unique_key IS NULL
    OR contract_transaction_unique_key NOT IN (SELECT contract_transaction_unique_key FROM u
@@ -242,7 +252,7 @@ def key_replacement_sql(rules=DEFAULT_RULES) -> str:
     steps = [f"s0 AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({ENRICHED_ARCHIVE_SQL}))"]
     for i, rule in enumerate(rules, start=1):
         m = f"m{i}"
-        steps.append(f"{m} AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql((rule,))}))")
+        steps.append(f"{m} AS MATERIALIZED (SELECT {_ENRICHED_ALL} FROM ({rule_matches_sql((rule,), 's0')}))")
         steps.append(
             f"s{i} AS MATERIALIZED (SELECT * FROM s{i - 1} WHERE contract_transaction_unique_key IS NULL "
             f"OR contract_transaction_unique_key NOT IN (SELECT contract_transaction_unique_key FROM {m} "
@@ -268,9 +278,10 @@ _CURRENCY = (
 )
 
 RULE_AUDIT_SQL = f"""
-WITH a AS (
+WITH enriched AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL}),
+a AS (
   SELECT rule_id, contract_transaction_unique_key, v2_level_1_category, v2_level_2_category, v2_level_3_category,
-         federal_action_obligation FROM ({rule_matches_sql(DEFAULT_RULES)})
+         federal_action_obligation FROM ({rule_matches_sql(DEFAULT_RULES, 'enriched')})
   UNION ALL
   SELECT 'BLANK', contract_transaction_unique_key, v2_level_1_category, v2_level_2_category, v2_level_3_category,
          federal_action_obligation FROM ({CATEGORIZED_SPEND_SQL}) WHERE v2_level_1_category = 'Excluded')

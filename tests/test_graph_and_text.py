@@ -76,3 +76,34 @@ def test_near_duplicates_against_all_pairs(spark):
     assert strong <= set(got)
     for pair, sim in got.items():
         assert abs(sim - expected[pair]) < 1e-12
+
+
+def test_vendor_clusters_against_union_find(spark):
+    from spendcat.plans.analytics import vendor_clusters
+
+    # Made-up vendor names: case, spacing and tab variants, a shared award, and an unrelated name.
+    rows = [
+        ("Acme Inc", "A1"), ("ACME  INC", "A2"), (" acme inc\t", "A3"), ("Acme Holdings", "A3"),
+        ("Zenith Ltd", "B1"), ("zenith ltd", None), ("Lone Vendor", "C1"), (None, "A1"), ("Straße GmbH", "D1"),
+        ("STRASSE GMBH", "D2"),
+    ]
+    archive = spark.createDataFrame(rows, "recipient_name string, award_id_piid string")
+    got = {r["recipient_name"]: (r["cluster_id"], r["cluster_size"]) for r in vendor_clusters(archive).collect()}
+
+    def norm(n):
+        return " ".join(n.upper().split())
+
+    names = sorted({n for n, _ in rows if n is not None})
+    edges = [(a, b) for a in names for b in names if a < b and norm(a) == norm(b)]
+    by_award = {}
+    for n, a in rows:
+        if n is not None and a is not None:
+            by_award.setdefault(a, []).append(n)
+    for group in by_award.values():
+        edges += [(group[0], other) for other in group[1:]]
+    comps = _components(names, edges)
+    expected = {}
+    for n in names:
+        members = [m for m in names if comps[m][0] == comps[n][0]]
+        expected[n] = (min(norm(m) for m in members), len(members))
+    assert got == expected

@@ -73,3 +73,15 @@ JOBS = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_enrich_with_salted_inventory_join(spark, data_root):
+    from spendcat.operators.prepare import enrich_archive
+    from spendcat.plans.core import load_inputs
+
+    tables = os.path.join(data_root, "sf0.01")
+    archive, inventory, taxonomy = load_inputs(spark, tables)
+    df = enrich_archive(archive, inventory, taxonomy, max_broadcast_rows=0)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert_same(df, tables, reference_sql.ENRICHED_ARCHIVE_SQL)

@@ -100,3 +100,18 @@ def test_typed_archive_and_quarantine(spark):
     assert all(r["action_date"] is None for r in typed) and typed[0]["award_id_piid"] == "007"
     reasons = sorted(r["reason"] for r in archive_quarantine(df).collect())
     assert reasons == ["unparseable action_date", "unparseable action_date", "unparseable federal_action_obligation"]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from spendcat.operators.joins import hot_keys, salted_left_join
+
+    # One hot key holds most rows; a repeated lookup id, a missing id and null keys are included.
+    left = spark.createDataFrame(
+        [("HOT", i) for i in range(3000)] + [("A", 1), ("B", 2), (None, 3), ("MISSING", 4)], "k string, v int"
+    )
+    right = spark.createDataFrame([("HOT", "h"), ("A", "a1"), ("A", "a2"), ("B", "b"), (None, "n")], "k string, name string")
+    hot = hot_keys(left, "k", hot_fraction=0.1, sample_fraction=0.5, min_sampled=5)
+    assert [r[0] for r in hot.collect()] == ["HOT"]
+    got = sorted(salted_left_join(left, right, "k", hot, salts=8).collect(), key=repr)
+    expected = sorted(left.join(right, "k", "left").select("k", "v", "name").collect(), key=repr)
+    assert got == expected
