@@ -192,3 +192,34 @@ UNION ALL
 SELECT 3, v2_level_1_category, v2_level_2_category, v2_level_3_category, count(*), sum(federal_action_obligation)
 FROM categorized GROUP BY 1, 2, 3, 4
 """)
+
+
+def _keyword_hit_counts_sql() -> str:
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    ctes = [f"e AS MATERIALIZED ({ENRICHED_ARCHIVE_SQL})"]
+    selects = []
+    for n, rule in enumerate(r for r in DEFAULT_RULES if r.kind == "keywords"):
+        folded = f"translate({rule.text_column}, '{lower}', '{upper}')"
+        flags = [f"coalesce(contains({folded}, {_q(k.translate(str.maketrans(lower, upper)))}), FALSE) AS f{i}"
+                 for i, k in enumerate(rule.keywords)]
+        total = " + ".join(f"CAST(f{i} AS INTEGER)" for i in range(len(rule.keywords)))
+        codes = ", ".join(_q(c) for c in rule.psc_codes)
+        ctes.append(
+            f"h{n} AS MATERIALIZED (SELECT *, {total} AS n_hit FROM (SELECT {', '.join(flags)} FROM e "
+            f"WHERE product_or_service_code IN ({codes})))"
+        )
+        for i, k in enumerate(rule.keywords):
+            selects.append(
+                f"SELECT {_q(rule.rule_id)} AS rule_id, {_q(k)} AS keyword, count(*) FILTER (WHERE f{i}) AS n_rows, "
+                f"count(*) FILTER (WHERE f{i} AND n_hit = 1) AS n_only FROM h{n}"
+            )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+KEYWORD_HIT_COUNTS_SQL = _keyword_hit_counts_sql()
+
+APPROX_TOP_VENDORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY est_rows DESC, recipient_name ASC) AS INTEGER) AS rank, recipient_name, est_rows
+FROM (SELECT recipient_name, count(*) AS est_rows FROM spend_archive WHERE recipient_name IS NOT NULL GROUP BY 1)
+ORDER BY est_rows DESC, recipient_name ASC LIMIT 20
+"""

@@ -40,6 +40,8 @@ JOBS = [
     (reports.rule_overlap_pairs_job, reports_sql.RULE_OVERLAP_PAIRS_SQL),
     (reports.rule_precedence_losses_job, reports_sql.RULE_PRECEDENCE_LOSSES_SQL),
     (reports.unmapped_psc_report_job, reports_sql.UNMAPPED_PSC_REPORT_SQL),
+    (reports.keyword_hit_counts_job, reports_sql.KEYWORD_HIT_COUNTS_SQL),
+    (analytics.approx_top_vendors_job, reports_sql.APPROX_TOP_VENDORS_SQL),
     (reports.inventory_match_rate_job, reports_sql.INVENTORY_MATCH_RATE_SQL),
     (reports.contract_spend_rollup_job, reports_sql.CONTRACT_SPEND_ROLLUP_SQL),
     (reports.top_contracts_by_spend_job, reports_sql.TOP_CONTRACTS_BY_SPEND_SQL),
