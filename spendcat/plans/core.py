@@ -23,6 +23,7 @@ from spendcat.operators.prepare import (
 )
 from spendcat.operators.rules import apply_rules, blank_excluded_level2, rule_matches
 from spendcat.functions.parsing import parse_amount
+from spendcat.operators.reports import ranked_top
 from spendcat.plans.categorize import categorize_spend
 from spendcat.schema import AMOUNT, AWARD, CONTRACT_ID, EXCLUDED, KEY, L1, L2, L3, PARENT, RULE_ID
 from spendcat.sources.tables import ARCHIVE, INVENTORY, TAXONOMY, read_table
@@ -198,6 +199,13 @@ def rule_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.withColumn("currency", currency(AMOUNT))
 
 
+def rule_audit_preview_job(spark: SparkSession, tables_dir: str, rows_per_rule: int = 20) -> DataFrame:
+    """A repeatable preview of the audit: the first rows of each rule (and ``BLANK``) by key."""
+    audit = rule_audit_job(spark, tables_dir)
+    order = [F.col(KEY).asc_nulls_last(), F.col(L1).asc(), F.col(L2).asc(), F.col(L3).asc(), F.col(AMOUNT).asc()]
+    return ranked_top(audit, RULE_ID, order, rows_per_rule, [KEY, L1, L2, L3, AMOUNT, "currency"])
+
+
 def distinct_level1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct level 1 values of the enriched archive, null included."""
     return enriched_table(spark, tables_dir).select(L1).distinct()

@@ -29,7 +29,7 @@ from spendcat.operators.deltas import (
 from spendcat.operators.keyed import anti_join_keys
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
-from spendcat.schema import CHANGE_KIND, CHANGE_SEQ, DELTA_FILE_DATE, KEY, L1, L2, L3
+from spendcat.schema import CHANGE_KIND, DELTA_FILE_DATE, KEY, L1, L2, L3
 from spendcat.sources.sinks import write_table
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table, work_dir
 

@@ -287,3 +287,13 @@ a AS (
          federal_action_obligation FROM ({CATEGORIZED_SPEND_SQL}) WHERE v2_level_1_category = 'Excluded')
 SELECT *, {_CURRENCY} AS currency FROM a
 """
+
+RULE_AUDIT_PREVIEW_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY contract_transaction_unique_key ASC NULLS LAST,
+                  v2_level_1_category ASC NULLS FIRST, v2_level_2_category ASC NULLS FIRST,
+                  v2_level_3_category ASC NULLS FIRST, federal_action_obligation ASC NULLS FIRST) AS rn
+           FROM ({RULE_AUDIT_SQL}))
+SELECT rule_id, CAST(rn AS INTEGER) AS rank, contract_transaction_unique_key, v2_level_1_category,
+       v2_level_2_category, v2_level_3_category, federal_action_obligation, currency
+FROM r WHERE rn <= 20
+"""

@@ -31,6 +31,7 @@ JOBS = [
     (core.upsert_by_key_job, reference_sql.UPSERT_BY_KEY_SQL),
     (core.categorize_by_key_replacement_job, reference_sql.KEY_REPLACEMENT_SQL),
     (core.rule_audit_job, reference_sql.RULE_AUDIT_SQL),
+    (core.rule_audit_preview_job, reference_sql.RULE_AUDIT_PREVIEW_SQL),
     (core.distinct_level1_job, reference_sql.DISTINCT_LEVEL1_SQL),
     (reports.spend_by_category_job, reports_sql.SPEND_BY_CATEGORY_SQL),
     (reports.spend_by_agency_category_job, reports_sql.SPEND_BY_AGENCY_CATEGORY_SQL),
