@@ -47,9 +47,9 @@ def hot_keys(
     """
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.agg(F.count(F.lit(1)).alias("_total"))
-    hot = (F.col("_n") >= F.col("_total") * hot_fraction) & (F.col("_n") >= min_sampled)
-    return counted.crossJoin(F.broadcast(total)).filter(hot).select(key)
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    hot = (F.col("_n") >= total * hot_fraction) & (F.col("_n") >= min_sampled)
+    return counted.filter(hot).select(key)
 
 
 def salted_left_join(

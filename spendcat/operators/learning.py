@@ -98,18 +98,16 @@ def exclusion_terms(categorized: DataFrame, rules: Sequence[Rule], min_rows: int
         (F.col(L1) == EXCLUDED).alias("_excluded"),
         F.array_distinct(F.regexp_extract_all(F.upper(F.coalesce(DESCRIPTION, F.lit(""))), F.lit(r"([A-Z]{3,})"), 1)).alias("_w"),
     ).filter(F.col("_excluded").isNotNull())
-    totals = rows.agg(
-        F.count(F.when(F.col("_excluded"), F.lit(1))).alias("_ne"),
-        F.count(F.when(~F.col("_excluded"), F.lit(1))).alias("_ni"),
-    )
+    n_excluded_rows = rows.agg(F.count(F.when(F.col("_excluded"), F.lit(1)))).scalar()
+    n_in_scope_rows = rows.agg(F.count(F.when(~F.col("_excluded"), F.lit(1)))).scalar()
     counts = rows.select("_excluded", F.explode("_w").alias("term")).groupBy("term").agg(
         F.count(F.when(F.col("_excluded"), F.lit(1))).alias("n_excluded"),
         F.count(F.when(~F.col("_excluded"), F.lit(1))).alias("n_in_scope"),
     )
-    ne, ni = F.col("_ne"), F.col("_ni")
+    ne, ni = n_excluded_rows, n_in_scope_rows
     e, i = F.col("n_excluded"), F.col("n_in_scope")
     score = F.log((e + 0.5) / (ne - e + 0.5)) - F.log((i + 0.5) / (ni - i + 0.5))
-    scored = counts.filter(e >= min_rows).crossJoin(F.broadcast(totals)).withColumn("log_odds", score)
+    scored = counts.filter(e >= min_rows).withColumn("log_odds", score)
     known = sorted({k.strip() for r in rules if r.rule_id and dict(r.assign).get(L1) == EXCLUDED for k in r.keywords})
     flagged = scored.withColumn("already_keyword", F.col("term").isin(*known))
     w = Window.orderBy(F.col("log_odds").desc(), F.col("term").asc())

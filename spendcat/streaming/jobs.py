@@ -112,18 +112,19 @@ class DailySpendByLevel1:
         self.allowance_days = allowance_days
 
     def _previous_max(self, batch_id: int):
+        """Scalar subquery: the greatest stamp seen in batches before ``batch_id`` (None before any)."""
         try:
             marks = self.spark.read.parquet(self.marks)
         except AnalysisException:
             return None
-        return marks.filter(F.col("batch") < batch_id).agg(F.max("max_stamp")).first()[0]
+        return marks.filter(F.col("batch") < batch_id).agg(F.max("max_stamp")).scalar()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(not_delete() & F.col(LAST_MODIFIED).isNotNull())
         previous = self._previous_max(batch_id)
         if previous is not None:
-            cutoff = F.lit(previous) - F.expr(f"INTERVAL {self.allowance_days} DAYS")
-            rows = rows.filter(F.col(LAST_MODIFIED) >= cutoff)
+            cutoff = previous - F.expr(f"INTERVAL {self.allowance_days} DAYS")
+            rows = rows.filter(previous.isNull() | (F.col(LAST_MODIFIED) >= cutoff))
         categorized = categorize_spend(rows, self.inventory, self.taxonomy, carry=[LAST_MODIFIED])
         partial = categorized.groupBy(utc_date(LAST_MODIFIED).alias("day"), L1).agg(
             F.count(F.lit(1)).alias("n_rows"), F.sum(AMOUNT).alias("total_obligation")
@@ -148,9 +149,9 @@ class DailySpendByLevel1:
 
     def closed_days(self) -> DataFrame:
         """Days whose window the allowance has closed: they can no longer change."""
-        latest = self.spark.read.parquet(self.marks).agg(F.max("max_stamp").alias("m"))
-        horizon = utc_date(F.col("m") - F.expr(f"INTERVAL {self.allowance_days} DAYS"))
-        return self.result().crossJoin(F.broadcast(latest)).filter(F.col("day") < horizon).drop("m")
+        latest = self.spark.read.parquet(self.marks).agg(F.max("max_stamp")).scalar()
+        horizon = utc_date(latest - F.expr(f"INTERVAL {self.allowance_days} DAYS"))
+        return self.result().filter(F.col("day") < horizon)
 
 
 def excluded_keys(categorized_archive: DataFrame) -> DataFrame:
