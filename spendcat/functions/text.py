@@ -29,10 +29,38 @@ def _folded(keyword: str) -> str:
     return keyword.translate(str.maketrans(string.ascii_lowercase, string.ascii_uppercase))
 
 
+def _escape(ch: str) -> str:
+    return ch if ch.isalnum() and ch.isascii() else "\\" + ch
+
+
+def _trie_regex(words: list[str]) -> str:
+    """Alternation of literal words factored by common prefix.
+
+    ``find`` then tries one branch per distinct next character instead of
+    one per keyword, which matters for lists of dozens of keywords.
+    """
+    if "" in words and len(words) == 1:
+        return ""
+    ends_here = "" in words
+    groups: dict[str, list[str]] = {}
+    for w in words:
+        if w:
+            groups.setdefault(w[0], []).append(w[1:])
+    branches = [_escape(ch) + _trie_regex(sorted(set(rest))) for ch, rest in sorted(groups.items())]
+    body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+    # A word that ends here makes the longer continuations optional: any match of the
+    # shorter word already proves the text holds a keyword.
+    return "" if ends_here else body
+
+
 def keyword_pattern(keywords: Sequence[str]) -> str:
-    """A Java regex matching any keyword as a literal, ASCII letters case-insensitive."""
-    quoted = [r"\Q" + k + r"\E" for k in dict.fromkeys(keywords)]
-    return "(?i)(?:" + "|".join(quoted) + ")"
+    """A Java regex matching any keyword as a literal, ASCII letters case-insensitive.
+
+    Keywords are folded to upper case and factored into a prefix trie; with
+    ``(?i)`` Java folds only ASCII letters, as the rules require.
+    """
+    folded = sorted({_folded(k) for k in keywords})
+    return "(?i)" + _trie_regex(folded)
 
 
 def contains_any(col: Column | str, keywords: Sequence[str]) -> Column:

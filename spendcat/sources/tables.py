@@ -14,9 +14,28 @@ INVENTORY = "contract_inventory"
 TAXONOMY = "category_taxonomy"
 
 
+# Fact tables whose rows carry CPU-heavy work (text rules); lookups are broadcast instead.
+FACT_TABLES = (ARCHIVE, DELTAS)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all cores when it arrives in fewer splits than cores.
+
+    A file written as one Parquet row group is read by one task, which would
+    run every rule on one core. Large inputs already have many splits and
+    are returned unchanged, so no shuffle is added at scale. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``; fact tables are spread over the cores."""
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread_over_cores(df) if name in FACT_TABLES else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

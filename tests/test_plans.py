@@ -13,8 +13,10 @@ def test_categorize_plan(spark, data_root):
     df = categorize_spend_job(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Both lookups are small here, so the whole job is one map-only stage.
+    # Both lookups are small here, so nothing is shuffled by key; the only exchange spreads a
+    # single-split input over the cores.
     assert "Exchange hashpartitioning" not in plan
+    assert plan.count("Exchange RoundRobinPartitioning") <= 1
     assert plan.count("BroadcastHashJoin") == 2
     assert plan.count("FileScan parquet") == 3
     # The archive scan reads only the working columns, and the validity filter reaches Parquet.
