@@ -11,7 +11,7 @@ and no shuffle, and keeps the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -33,6 +33,26 @@ from spendcat.schema import (
 )
 
 
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _cached(key: tuple, build: Callable[[], Column]) -> Column:
+    """Build a rule expression once per Spark context and reuse it.
+
+    Each literal and function in an expression is a call into the JVM, so
+    rebuilding the 15-rule ``CASE`` for every job costs about a second.
+    Column expressions are unresolved and can be shared by any DataFrame
+    of the same context.
+    """
+    from pyspark import SparkContext
+
+    context = SparkContext._active_spark_context
+    full_key = (id(context), *key)
+    if full_key not in _EXPRESSIONS:
+        _EXPRESSIONS[full_key] = build()
+    return _EXPRESSIONS[full_key]
+
+
 @dataclass(frozen=True)
 class Rule:
     """One category rule.
@@ -115,7 +135,7 @@ class Rule:
         The code test comes first so the keyword search only runs on rows
         with a listed code.
         """
-        return F.coalesce(self.code_matches() & self.condition(), F.lit(False))
+        return _cached(("predicate", self), lambda: F.coalesce(self.code_matches() & self.condition(), F.lit(False)))
 
     def level_value(self, level: str) -> Column:
         """The level after applying only this rule's assignments."""
@@ -133,6 +153,10 @@ class Rule:
 
 def winning_rule(rules: Sequence[Rule]) -> Column:
     """Id of the highest-numbered matching rule, or null when none matches."""
+    return _cached(("winner", tuple(rules)), lambda: _winning_rule(rules))
+
+
+def _winning_rule(rules: Sequence[Rule]) -> Column:
     if not rules:
         return F.lit(None).cast("string")
     ordered = list(reversed(rules))
@@ -170,6 +194,10 @@ def rule_outcome(rules: Sequence[Rule], blank: bool = False) -> Column:
     Catalyst pushes a filter on a level through this projection. With
     ``blank`` the level 2 of excluded rows is already emptied.
     """
+    return _cached(("outcome", tuple(rules), blank), lambda: _rule_outcome(rules, blank))
+
+
+def _rule_outcome(rules: Sequence[Rule], blank: bool = False) -> Column:
     original = (F.col(L1), F.col(L2), F.col(L3))
 
     def branch(rule: Rule | None) -> Column:
@@ -215,8 +243,7 @@ def rule_matches(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     under each. The input is scanned once: the matching rule ids are
     gathered into an array and exploded, instead of one filter per rule.
     """
-    ids = F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.rule_id)) for r in rules]))
-    exploded = enriched.withColumn("_matched", ids).filter(F.size("_matched") > 0)
+    exploded = enriched.withColumn("_matched", matched_rule_ids(rules)).filter(F.size("_matched") > 0)
     exploded = exploded.withColumn(RULE_ID, F.explode("_matched")).drop("_matched")
     levels = {lvl: _level_after(rules, lvl, F.col(RULE_ID)) for lvl in (L1, L2, L3)}
     return exploded.withColumns(levels).select(*enriched.columns, RULE_ID)
@@ -224,7 +251,10 @@ def rule_matches(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def matched_rule_ids(rules: Sequence[Rule]) -> Column:
     """Array of the ids of all matching rules, in rule order."""
-    return F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.rule_id)) for r in rules]))
+    return _cached(
+        ("matched", tuple(rules)),
+        lambda: F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.rule_id)) for r in rules])),
+    )
 
 
 def any_rule_matches(rules: Sequence[Rule]) -> Column:
