@@ -2,11 +2,13 @@
 
 Incremental runs keep versioned tables under one folder: ``state`` (one row
 per key, tombstones included) and ``categorized``, each partitioned by
-``version``. A batch writes ``categorized/version=N`` first and
-``state/version=N`` last; the newest state version is the commit point. A
+``version``. A batch first writes its effective changes (the newest change
+per key that is newer than the state), then ``categorized/version=N`` and
+last ``state/version=N``; the newest state version is the commit point. A
 restart reads it and continues with the next batch, and because a change is
 applied only when newer than the key's row, repeating a batch changes
-nothing.
+nothing. Only the changed keys are recategorized, and the large tables are
+filtered against the batch's keys rather than shuffled.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from spendcat.operators.deltas import (
     initial_state,
     live_rows,
     merged_archive,
+    replace_keys,
+    state_rows,
 )
-from spendcat.operators.keyed import anti_join_keys
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
 from spendcat.schema import CHANGE_KIND, DELTA_FILE_DATE, KEY, L1, L2, L3
@@ -82,6 +85,7 @@ class IncrementalCategorizer:
         rules: Sequence[Rule] = DEFAULT_RULES,
     ):
         self.spark = spark
+        self.root = root
         self.state_root = f"{root}/state"
         self.categorized_root = f"{root}/categorized"
         self.inventory = inventory
@@ -111,11 +115,12 @@ class IncrementalCategorizer:
         state = read_version(self.spark, self.state_root, current)
         categorized = read_version(self.spark, self.categorized_root, current)
         effective = effective_changes(state, changes)
-        kept = anti_join_keys(categorized, effective)
+        write_version(effective, f"{self.root}/effective", version)
+        effective = read_version(self.spark, f"{self.root}/effective", version)
         upserts = effective.filter(F.coalesce(F.col(CHANGE_KIND) != "D", F.lit(True)))
         fresh = categorize_spend(upserts.select(*STATE_COLUMNS), self.inventory, self.taxonomy, self.rules)
-        write_version(kept.unionByName(fresh), self.categorized_root, version)
-        write_version(apply_changes(state, effective), self.state_root, version)
+        write_version(replace_keys(categorized, effective).unionByName(fresh), self.categorized_root, version)
+        write_version(replace_keys(state, effective).unionByName(state_rows(effective)), self.state_root, version)
 
     def current(self) -> DataFrame:
         return read_version(self.spark, self.categorized_root, self.version())
