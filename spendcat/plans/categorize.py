@@ -51,3 +51,31 @@ def categorize_spend(
     """
     enriched = enrich_archive(archive, inventory, taxonomy, null_parent, max_broadcast_rows, carry)
     return categorize(enriched, inventory.columns, taxonomy.columns, rules, keep_rule_id, carry)
+
+
+def run_categorization(
+    spark,
+    archive_paths: Sequence[str],
+    inventory_path: str,
+    taxonomy_path: str,
+    output_path: str,
+    mode: str = "errorifexists",
+    single_file: bool = False,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> None:
+    """The job from delimited files to delimited files.
+
+    Reads comma-separated archive parts (columns bound by header name; a
+    missing required column fails naming the part and column), the
+    tab-separated inventory and taxonomy, categorizes, and writes one
+    tab-separated folder with a header. An existing output path is refused
+    unless ``mode`` says otherwise.
+    """
+    from spendcat.schema import INVENTORY_REQUIRED, TAXONOMY_REQUIRED
+    from spendcat.sources.delimited import read_archive_parts, read_lookup_tsv
+    from spendcat.sources.sinks import write_tsv
+
+    archive = read_archive_parts(spark, archive_paths, WORKING_COLUMNS)
+    inventory = read_lookup_tsv(spark, inventory_path, INVENTORY_REQUIRED, "contract inventory")
+    taxonomy = read_lookup_tsv(spark, taxonomy_path, TAXONOMY_REQUIRED, "category taxonomy")
+    write_tsv(categorize_spend(archive, inventory, taxonomy, rules), output_path, mode=mode, single_file=single_file)

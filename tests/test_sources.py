@@ -115,3 +115,33 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(salted_left_join(left, right, "k", hot, salts=8).collect(), key=repr)
     expected = sorted(left.join(right, "k", "left").select("k", "v", "name").collect(), key=repr)
     assert got == expected
+
+
+def test_files_in_files_out(spark, scratch_dir):
+    from spendcat.plans.categorize import run_categorization
+
+    header = (
+        "award_or_idv_flag,parent_award_id_piid,award_id_piid,idv_type,product_or_service_code,naics_code,"
+        "award_description,federal_action_obligation,recipient_name,contract_transaction_unique_key,action_date,"
+        "funding_agency_name,awarding_agency_name,extra\n"
+    )
+    part1 = _write(os.path.join(scratch_dir, "p1.csv"), header + 'AWARD,PA1,AW1,,8470,1,"body armor, plate",10,V,K1,2019-01-01,,,x\n')
+    reordered = (
+        "award_id_piid,award_or_idv_flag,parent_award_id_piid,idv_type,product_or_service_code,naics_code,"
+        "award_description,federal_action_obligation,recipient_name,contract_transaction_unique_key,action_date,"
+        "funding_agency_name,awarding_agency_name,extra\n"
+    )
+    part2 = _write(os.path.join(scratch_dir, "p2.csv"), reordered + "AW2,IDV,,IDC,R431,923130,x,n/a,V,K2,bad,,,y\n")
+    inv = _write(os.path.join(scratch_dir, "inv.tsv"), "unique_contract_id\tcontract_name\nPA1\tOne\n")
+    tax = _write(os.path.join(scratch_dir, "tax.tsv"),
+                 "psc_code\tv2_level_1_category\tv2_level_2_category\tv2_level_3_category\n8470\tA\tB\tC\nR431\tD\tE\tF\n")
+    out = os.path.join(scratch_dir, "categorized")
+    run_categorization(spark, [part1, part2], inv, tax, out)
+    with pytest.raises(Exception):
+        run_categorization(spark, [part1, part2], inv, tax, out)
+    back = spark.read.option("header", True).option("sep", "\t").csv(out)
+    rows = {r["contract_transaction_unique_key"]: r for r in back.collect()}
+    assert back.columns[0] == "unique_contract_id" and back.columns[-1] == "v2_level_2_category"
+    assert rows["K1"]["contract_name"] == "One" and rows["K1"]["v2_level_3_category"] == "Body Armor"
+    assert rows["K2"]["v2_level_2_category"] == "Compensation and Benefits"
+    assert rows["K2"]["unique_contract_id"] == "AW2" and rows["K2"]["federal_action_obligation"] is None
