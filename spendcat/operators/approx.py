@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from spendcat.schema import AMOUNT, KEY, L1, L2, L3, VENDOR
 
+# Columns a reviewer needs from each sampled row.
+SAMPLE_COLUMNS = (KEY, L1, L2, L3, AMOUNT)
+
 
 def approx_distinct_by(rows: DataFrame, group: str, col: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per group; empty groups give 0."""
@@ -56,5 +59,3 @@ def top_vendors_by_rows(archive: DataFrame, k: int = 20) -> DataFrame:
     w = Window.orderBy(F.col("est_rows").desc(), F.col(VENDOR).asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), VENDOR, "est_rows")
 
-
-SAMPLE_COLUMNS = (KEY, L1, L2, L3, AMOUNT)
