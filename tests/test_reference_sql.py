@@ -83,8 +83,14 @@ def test_enrich_with_salted_inventory_join(spark, data_root):
     from spendcat.plans.core import load_inputs
 
     tables = os.path.join(data_root, "sf0.01")
-    archive, inventory, taxonomy = load_inputs(spark, tables)
-    df = enrich_archive(archive, inventory, taxonomy, max_broadcast_rows=0)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert_same(df, tables, reference_sql.ENRICHED_ARCHIVE_SQL)
+    # Keep Spark from broadcasting the small inventory on its own, so the salted shuffle join runs.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        archive, inventory, taxonomy = load_inputs(spark, tables)
+        df = enrich_archive(archive, inventory, taxonomy, max_broadcast_rows=0)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert_same(df, tables, reference_sql.ENRICHED_ARCHIVE_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
