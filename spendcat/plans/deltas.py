@@ -123,8 +123,17 @@ class IncrementalCategorizer:
         write_version(replace_keys(state, effective).unionByName(state_rows(effective)), self.state_root, version)
 
     def current(self) -> DataFrame:
+        """The categorized table as of the newest committed batch."""
         return read_version(self.spark, self.categorized_root, self.version())
 
+    def merged(self) -> DataFrame:
+        """The merged archive (newest version per key, deletes applied) as of the newest batch.
+
+        This is the resumable form of :func:`merge_archive_deltas`: a restart
+        continues after the last committed batch.
+        """
+        return merged_archive(read_version(self.spark, self.state_root, self.version()))
+
 
 def change_batches(deltas: DataFrame) -> list[tuple[int, DataFrame]]:
     """One batch per change file (``delta_file_date``), in file order.

@@ -56,6 +56,7 @@ def test_incremental_resumes_and_matches_one_batch(spark, inputs):
     # Re-applying a committed batch as a new version changes nothing.
     second.apply(batches[-1][1], len(batches) + 1)
     assert_same(second.current(), d, deltas_sql.CATEGORIZED_INCREMENTAL_SQL)
+    assert_same(second.merged(), d, deltas_sql.MERGED_ARCHIVE_SQL)
 
     single_root = tempfile.mkdtemp(prefix="spendcat-incremental-")
     single = IncrementalCategorizer(spark, single_root, tables[INVENTORY], tables[TAXONOMY])
