@@ -145,8 +145,12 @@ class Rule:
         return F.col(level)
 
     def matched_keywords(self) -> Column:
-        """Distinct keywords of this rule that the row's text holds (rows with a listed code only)."""
-        return F.when(self.code_matches(), keyword_hits(self.text_column, self.values)).otherwise(
+        """Distinct keywords of this rule that the row's text holds (rows with a listed code only).
+
+        Keywords are enumerated only on rows the rule's combined pattern
+        already matches, so the per-keyword scan runs on actual hits.
+        """
+        return F.when(self.predicate(), keyword_hits(self.text_column, self.values)).otherwise(
             F.array().cast("array<string>")
         )
 
