@@ -26,3 +26,24 @@ SELECT contract_transaction_unique_key, award_or_idv_flag, parent_award_id_piid,
        awarding_agency_name, last_modified_date, archive_part
 FROM spend_archive
 """
+
+# Vendor clusters: raw names linked by equal normal form or a shared award id; the cluster id is
+# the least normal form among its names.
+VENDOR_NAME_RESOLUTION_SQL = r"""
+WITH RECURSIVE named AS (
+  SELECT DISTINCT recipient_name AS name, award_id_piid AS award,
+         regexp_replace(regexp_replace(upper(recipient_name), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS norm
+  FROM spend_archive WHERE recipient_name IS NOT NULL),
+links AS (
+  SELECT a.name AS src, b.name AS dst FROM named a JOIN named b ON a.norm = b.norm
+  UNION SELECT a.name, b.name FROM named a JOIN named b ON a.award = b.award),
+reach(name, other) AS (
+  SELECT DISTINCT name, name FROM named
+  UNION SELECT l.dst, r.other FROM reach r JOIN links l ON r.name = l.src),
+clusters AS (SELECT name, min(other) AS cluster_key FROM reach GROUP BY name),
+norms AS (SELECT DISTINCT name, norm FROM named)
+SELECT c.name AS recipient_name,
+       min(n.norm) OVER (PARTITION BY c.cluster_key) AS cluster_id,
+       count(*) OVER (PARTITION BY c.cluster_key) AS cluster_size
+FROM clusters c JOIN norms n ON c.name = n.name
+"""

@@ -67,6 +67,7 @@ JOBS = [
     (deltas.categorize_incremental_job, deltas_sql.CATEGORIZED_INCREMENTAL_SQL),
     (deltas.categorization_diff_after_deltas_job, deltas_sql.CATEGORIZATION_DIFF_AFTER_DELTAS_SQL),
     (analytics.contract_family_components_job, analytics_sql.CONTRACT_FAMILY_COMPONENTS_SQL),
+    (analytics.vendor_name_resolution_job, analytics_sql.VENDOR_NAME_RESOLUTION_SQL),
     (ingest.ingest_archive_job, analytics_sql.TYPED_ARCHIVE_SQL),
 ]
 
