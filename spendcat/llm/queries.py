@@ -2,16 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcat.llm import pii, quality_rules
+from spendcat.llm import bpe, decontamination, pii, quality_rules, secrets, simhash, subwords
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds at least half of a benchmark item, with the item and the share."""
+    docs, benchmark = read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every credential found in a document, by digest, with the forest's score."""
+    model = secrets.train(secrets.example_findings(spark))
+    found = secrets.find_secrets(read(spark, tables_dir, "documents"), model)
+    return found.select("doc_id", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest doc_id among its near copies."""
+    found = simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, radius=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def is_held_out(key: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their id, is never trained on."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> subwords.SubwordModel:
+    labels = read(spark, tables_dir, "labels").where(~is_held_out())
+    return subwords.fit_on_sample(docs, labels, "quality")
+
+
+def documents_by_learned_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned quality score of every document; a score of 0.3 or more predicts good quality."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = subwords.score_texts(docs, quality_model(spark, docs, tables_dir))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, tokenizer_file()).drop("text")
+    decoded = bpe.decode_ids(encoded, tokenizer_file())
+    return decoded.select(
+        "doc_id", "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it passes the threshold table."""
     docs = quality_rules.apply_thresholds(read(spark, tables_dir, "documents").select("doc_id", "text"))
