@@ -127,12 +127,13 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     label = F.pmod(F.xxhash64("id", F.lit(13)), F.lit(2)).cast("int")
     around = lambda salt: F.concat_ws(" ", word(salt), word(salt + 1), word(salt + 2))
     line = F.concat_ws(" ", around(20), F.when(label == 1, credential).otherwise(harmless), around(30))
-    return spark.range(0, rows, 1, 1).select(F.col("id").alias("doc_id"), line.alias("text"), label.alias("label"))
+    made = spark.range(0, rows, 1, 1).select(F.col("id").alias("doc_id"), line.alias("text"), label.alias("label"))
+    return made.checkpoint()  # later steps read the texts many times
 
 
 def train(findings: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
     """Fits the forest on texts of one finding each, labelled 0 or 1."""
-    found = with_features(candidates(findings)).join(findings.select("doc_id", "label"), "doc_id")
+    found = with_features(candidates(findings)).join(findings.select("doc_id", "label"), "doc_id").checkpoint()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=5)
     return PipelineModel([assembler, forest.fit(assembler.transform(found.select("label", *FEATURES)))])
