@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcat.llm import bpe, decontamination, pii, quality_rules, secrets, simhash, subwords
+from spendcat.llm import backoff, bpe, decontamination, pii, quality_rules, secrets, simhash, subwords
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,11 @@ def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFr
     return decontamination.find_leaks(docs, benchmark)
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the corpus's own three-word statistics predict each document."""
+    return backoff.score_documents(read(spark, tables_dir, "documents"))
+
+
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every credential found in a document, by digest, with the forest's score."""
     model = secrets.train(secrets.example_findings(spark))
