@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcat.operators.graph import linked_components
-
 MARKS = r"^[\x20\t]*(?:>[\x20\t]*)*"
 
 
@@ -46,7 +44,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A paragraph belongs to the first message of the thread that wrote it. Of several quoted messages the
     least deeply quoted one is answered, and of those the latest."""
-    said = messages.select("thread_id", "message_id", "position", F.inline("passages"))
+    said = messages.select("thread_id", "message_id", "position", F.inline_outer("passages"))
     order = F.struct("position", "message_id")
     first = said.where("level = 0").groupBy("thread_id", "hash").agg(F.min(order).alias("origin"))
     quoted = said.where("level > 0").join(first.repartition("hash", "origin"), ["thread_id", "hash"]).where(F.col("origin") < order)
@@ -55,17 +53,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
-    """(conversation_id, position, message_id, reply_to, text) of every message, sorted so that each
-    conversation stands together and a reply behind what it answers.
+    """(thread_id, position, message_id, reply_to, text) of every message, sorted so that each thread stands
+    together and every reply behind the message it answers.
 
-    `messages` has thread_id, message_id (unique), position in the thread and text. A conversation is
-    everything that replies connect, named after its least message_id. `text` is the message without quotes;
-    it is empty for null texts and for mere quotes. Messages without a thread or position are never linked."""
+    `messages` has thread_id, message_id (unique), position in the thread and text. `text` comes back without
+    quotes; it is empty for null texts and for mere quotes. Messages without a thread or position are never
+    linked. Links do not leave a thread, and a thread of any length is sorted by many tasks."""
     parsed = with_passages(messages.select("thread_id", "message_id", "position", "text"))
-    replies = link_replies(parsed).checkpoint()
-    groups = linked_components(replies.select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
-    joined = parsed.join(replies, "message_id", "left").join(groups.withColumnRenamed("id", "message_id"), "message_id", "left")
-    return joined.select(
-        F.coalesce("component", "message_id").alias("conversation_id"), "position", "message_id", "reply_to",
-        F.col("own_text").alias("text"),
-    ).orderBy("conversation_id", "position", "message_id")
+    joined = parsed.join(link_replies(parsed), "message_id", "left")
+    threads = joined.select("thread_id", "position", "message_id", "reply_to", F.col("own_text").alias("text"))
+    return threads.orderBy("thread_id", "position", "message_id")
