@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 ORDER = 3
 DISCOUNT = 0.4
 BLOCK_CHARS = 10_000_000
+HASH_BITS = 56  # sorted hashes travel as differences, so every bit less is a bit less to send
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -54,12 +55,12 @@ def ngram_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
         longer *= np.uint64(0xD6E8FEB86659FD93)
         longer ^= longer >> np.uint64(29)
         out[n] = np.where(place >= n, longer, out[n - 1])
-    return out, place >= np.arange(ORDER)[:, None], lengths
+    return out >> np.uint64(64 - HASH_BITS), place >= np.arange(ORDER)[:, None], lengths
 
 
 def _table_parts(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of the count table begins in sorted hashes: equal ranges of hash values."""
-    bounds = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    bounds = np.array([(i << HASH_BITS) // parts for i in range(parts)], np.uint64)
     return np.append(np.searchsorted(hashes, bounds), len(hashes))
 
 
