@@ -11,11 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
+DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_amount(col: Column | str) -> Column:
-    """Amount text as a double; empty or non-numeric text gives null."""
-    return F.col(col).try_cast("double") if isinstance(col, str) else col.try_cast("double")
+    """Amount text as a double; empty or non-numeric text gives null.
+
+    A cast alone would also read ``NaN``, ``inf``, ``12d`` and ``0x1p3``, and
+    turn a number too large for a double into infinity.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    amount = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(amount) < float("inf"), amount)
 
 
 def parse_date(col: Column | str) -> Column:

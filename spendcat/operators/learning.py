@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcat.operators.joins import maybe_broadcast
 from spendcat.operators.rules import Rule
 from spendcat.schema import AMOUNT, DESCRIPTION, EXCLUDED, KEY, L1, L2, L3, NAICS, PSC, PSC_CODE, VENDOR
 
@@ -87,16 +86,16 @@ def category_accuracy(fitted: CategoryModels, held_out: DataFrame) -> DataFrame:
     )
 
 
-def exclusion_terms(categorized: DataFrame, rules: Sequence[Rule], min_rows: int = 5, top: int = 50) -> DataFrame:
+def exclusion_terms(categorized: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Description words that best separate excluded from in-scope rows.
 
-    Each row contributes its distinct words once; per word the excluded and
+    Every word is returned, the most telling first. Each row contributes its distinct words once; per word the excluded and
     in-scope row counts give a smoothed log-odds ratio. Words already among
     the exclusion rules' keywords are flagged.
     """
     rows = categorized.select(
         (F.col(L1) == EXCLUDED).alias("_excluded"),
-        F.array_distinct(F.regexp_extract_all(F.upper(F.coalesce(DESCRIPTION, F.lit(""))), F.lit(r"([A-Z]{3,})"), 1)).alias("_w"),
+        F.array_distinct(F.regexp_extract_all(F.upper(F.coalesce(DESCRIPTION, F.lit(""))), F.lit(r"([A-Z]+)"), 1)).alias("_w"),
     ).filter(F.col("_excluded").isNotNull())
     n_excluded_rows = rows.agg(F.count(F.when(F.col("_excluded"), F.lit(1)))).scalar()
     n_in_scope_rows = rows.agg(F.count(F.when(~F.col("_excluded"), F.lit(1)))).scalar()
@@ -107,17 +106,14 @@ def exclusion_terms(categorized: DataFrame, rules: Sequence[Rule], min_rows: int
     ne, ni = n_excluded_rows, n_in_scope_rows
     e, i = F.col("n_excluded"), F.col("n_in_scope")
     score = F.log((e + 0.5) / (ne - e + 0.5)) - F.log((i + 0.5) / (ni - i + 0.5))
-    scored = counts.filter(e >= min_rows).withColumn("log_odds", score)
+    scored = counts.withColumn("log_odds", score)
     known = sorted({k.strip() for r in rules if r.rule_id and dict(r.assign).get(L1) == EXCLUDED for k in r.keywords})
     flagged = scored.withColumn("already_keyword", F.col("term").isin(*known))
-    w = Window.orderBy(F.col("log_odds").desc(), F.col("term").asc())
-    top_terms = flagged.orderBy(F.col("log_odds").desc(), F.col("term").asc()).limit(top)
-    return top_terms.select(
-        F.row_number().over(w).cast("int").alias("rank"), "term", "n_excluded", "n_in_scope", "log_odds", "already_keyword"
-    )
+    columns = ["term", "n_excluded", "n_in_scope", "log_odds", "already_keyword"]
+    return flagged.select(*columns).orderBy(F.col("log_odds").desc(), F.col("term").asc())
 
 
-def amount_anomalies(rows: DataFrame, group: str = PSC, threshold: float = 6.0, min_group: int = 20) -> DataFrame:
+def amount_anomalies(rows: DataFrame, group: str = PSC, threshold: float = 6.0) -> DataFrame:
     """Robust z-score of each amount within its group: distance to the median over 1.4826 MAD.
 
     Medians and MADs come from mergeable quantile sketches, so a group with
@@ -128,31 +124,30 @@ def amount_anomalies(rows: DataFrame, group: str = PSC, threshold: float = 6.0,
     medians = valued.groupBy(group).agg(
         F.count(F.lit(1)).alias("group_n"), F.percentile_approx(AMOUNT, 0.5, 10_000).alias("group_median")
     )
-    medians = maybe_broadcast(medians, 1_000_000)
     with_median = valued.join(medians, group, "left")
     mads = with_median.groupBy(group).agg(
         F.percentile_approx(F.abs(F.col(AMOUNT) - F.col("group_median")), 0.5, 10_000).alias("group_mad")
     )
     stats = medians.join(mads, group)
-    scored = valued.join(maybe_broadcast(stats, 1_000_000), group, "left")
+    scored = valued.join(stats, group, "left")
     dev = F.abs(F.col(AMOUNT) - F.col("group_median"))
     scale = F.col("group_mad") * 1.4826
     score = F.when(scale > 0, dev / scale).when(dev == 0, F.lit(0.0))
     return scored.select(
         KEY, group, AMOUNT, "group_n", "group_median", "group_mad", score.alias("score"),
-        F.coalesce((score > threshold) & (F.col("group_n") >= min_group), F.lit(False)).alias("is_anomaly"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def suggest_levels(valid_rows: DataFrame, taxonomy: DataFrame, top: int = 3) -> DataFrame:
+def suggest_levels(valid_rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Level suggestions for codes missing from the taxonomy, from shared industries and vendors.
 
     Mapped rows give, per industry code and per vendor, the share of rows in
-    each level triple. An unmapped code's rows vote with those shares; the
-    best ``top`` triples per code are kept with their share of the votes.
+    each level triple. An unmapped code's rows vote with those shares, and
+    its triples are ranked by their share of the votes. A code listed with
+    several triples votes for each of them.
     """
-    tax = taxonomy.select(PSC_CODE, L1, L2, L3).dropDuplicates([PSC_CODE])
-    tax = maybe_broadcast(tax, 1_000_000)
+    tax = taxonomy.select(PSC_CODE, L1, L2, L3).distinct()
     joined = valid_rows.join(tax, valid_rows[PSC] == tax[PSC_CODE], "left")
     feats = F.array(
         F.when(F.col(NAICS).isNotNull(), F.concat(F.lit("N|"), F.col(NAICS))),
@@ -171,7 +166,7 @@ def suggest_levels(valid_rows: DataFrame, taxonomy: DataFrame, top: int = 3) ->
     )
     n_rows = featured.filter(F.col(PSC_CODE).isNull()).groupBy(PSC).agg(F.count(F.lit(1)).alias("_feature_rows"))
     w = Window.partitionBy(PSC).orderBy(F.col("_score").desc(), F.col(L1).asc(), F.col(L2).asc(), F.col(L3).asc())
-    ranked = votes.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    ranked = votes.withColumn("rank", F.row_number().over(w))
     return ranked.join(n_rows, PSC).select(
         PSC, F.col("rank").cast("int").alias("rank"), L1, L2, L3,
         (F.col("_score") / F.col("_feature_rows")).alias("score"),

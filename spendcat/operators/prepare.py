@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcat.functions.parsing import parse_amount, parse_date
-from spendcat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_left_join, maybe_broadcast
 from spendcat.schema import (
     ACTION_DATE,
     AMOUNT,
@@ -110,31 +109,23 @@ def valid_transactions(archive: DataFrame, null_parent: str = "fallback", carry:
     )
 
 
-def join_inventory(
-    transactions: DataFrame,
-    inventory: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def join_inventory(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
     """Left join on the exact contract id; one id column; duplicate ids repeat rows.
 
-    A hot contract id (one parent vehicle can carry a large share of all
-    rows) is salted when the inventory is too large to broadcast.
+    Spark broadcasts a small inventory. With a large one, adaptive execution
+    splits the rows of a vehicle that carries a large share of them all.
     """
     require_columns(inventory, INVENTORY_REQUIRED, "contract inventory")
     check_no_clash(transactions, inventory, [CONTRACT_ID], "contract inventory")
-    return lookup_left_join(transactions, inventory, CONTRACT_ID, max_broadcast_rows)
+    extra = [c for c in inventory.columns if c != CONTRACT_ID]
+    return transactions.join(inventory, CONTRACT_ID, "left").select(*transactions.columns, *extra)
 
 
-def join_taxonomy(
-    transactions: DataFrame,
-    taxonomy: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def join_taxonomy(transactions: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Left join of the code to ``psc_code``, exact text; both code columns kept."""
     require_columns(taxonomy, TAXONOMY_REQUIRED, "category taxonomy")
     check_no_clash(transactions, taxonomy, [], "category taxonomy")
-    right = maybe_broadcast(taxonomy, max_broadcast_rows)
-    return transactions.join(right, F.col(PSC) == right[PSC_CODE], "left")
+    return transactions.join(taxonomy, F.col(PSC) == taxonomy[PSC_CODE], "left")
 
 
 def enrich_archive(
@@ -142,13 +133,12 @@ def enrich_archive(
     inventory: DataFrame,
     taxonomy: DataFrame,
     null_parent: str = "fallback",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Valid rows joined to inventory and taxonomy, contract id first; no deduplication."""
     tx = valid_transactions(archive, null_parent, carry)
-    with_inventory = join_inventory(tx, inventory, max_broadcast_rows)
-    enriched = join_taxonomy(with_inventory, taxonomy, max_broadcast_rows)
+    with_inventory = join_inventory(tx, inventory)
+    enriched = join_taxonomy(with_inventory, taxonomy)
     inv_extra = [c for c in inventory.columns if c != CONTRACT_ID]
     return enriched.select(CONTRACT_ID, *WORKING_COLUMNS, *inv_extra, *taxonomy.columns, *carry)
 

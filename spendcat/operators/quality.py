@@ -51,14 +51,17 @@ def taxonomy_conflicts(taxonomy: DataFrame) -> DataFrame:
 
 
 def duplicate_transaction_keys(archive: DataFrame) -> DataFrame:
-    """Keys held by two or more archive rows: exact repeats versus re-issued versions."""
-    whole_row = F.struct(*[F.col(c) for c in archive.columns])
-    per_key = archive.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(whole_row).alias("n_distinct_rows"),
-        F.countDistinct(LAST_MODIFIED).alias("n_versions"),
+    """Keys held by two or more archive rows: exact repeats versus re-issued versions.
+
+    Few keys repeat, so whole rows are compared only for those.
+    """
+    keyed = archive.filter(F.col(KEY).isNotNull())
+    repeated = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    distinct_rows = keyed.join(repeated, KEY, "left_semi").distinct()
+    per_key = distinct_rows.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_distinct_rows"), F.countDistinct(LAST_MODIFIED).alias("n_versions")
     )
-    return per_key.filter(F.col("n_rows") >= 2)
+    return repeated.join(per_key, KEY)
 
 
 def latest_versions(archive: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from spendcat.operators.approx import (
     top_vendors_by_rows,
 )
 from spendcat.operators.graph import component_sizes, connected_components
-from spendcat.operators.joins import maybe_broadcast
 from spendcat.operators.neardup import near_duplicate_pairs
 from spendcat.operators.prepare import valid_transactions
 from spendcat.operators.quality import latest_versions
@@ -104,12 +103,8 @@ def description_near_duplicates_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def spend_by_vendor_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categorized spend per resolved vendor cluster and level 1, so name variants add up.
-
-    The cluster table has one row per distinct vendor name; it is broadcast
-    only when a bounded probe proves it small.
-    """
-    clusters = maybe_broadcast(vendor_clusters(read_table(spark, tables_dir, ARCHIVE)), 2_000_000)
+    """Categorized spend per resolved vendor cluster and level 1, so name variants add up."""
+    clusters = vendor_clusters(read_table(spark, tables_dir, ARCHIVE))
     rows = categorized_table(spark, tables_dir).filter(F.col(VENDOR).isNotNull())
     joined = rows.join(clusters, VENDOR, "left")
     return joined.groupBy("cluster_id", L1).agg(

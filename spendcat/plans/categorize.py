@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendcat.operators.catalog import DEFAULT_RULES
-from spendcat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from spendcat.operators.prepare import enrich_archive
 from spendcat.operators.rules import Rule, apply_rules
 from spendcat.schema import CONTRACT_ID, L2, RULE_ID, WORKING_COLUMNS
@@ -40,7 +39,6 @@ def categorize_spend(
     taxonomy: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
     null_parent: str = "fallback",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
     keep_rule_id: bool = False,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -49,7 +47,7 @@ def categorize_spend(
     One row per joined row; nothing is collected, cached or deduplicated.
     ``carry`` names extra input columns to keep at the end.
     """
-    enriched = enrich_archive(archive, inventory, taxonomy, null_parent, max_broadcast_rows, carry)
+    enriched = enrich_archive(archive, inventory, taxonomy, null_parent, carry)
     return categorize(enriched, inventory.columns, taxonomy.columns, rules, keep_rule_id, carry)
 
 

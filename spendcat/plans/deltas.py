@@ -1,18 +1,17 @@
 """Change-feed jobs: merged archive state, incremental categorization, category diff.
 
-Incremental runs keep versioned tables under one folder: ``state`` (one row
-per key, tombstones included) and ``categorized``, each partitioned by
-``version``. A batch first writes its effective changes (the newest change
-per key that is newer than the state), then ``categorized/version=N`` and
-last ``state/version=N``; the newest state version is the commit point. A
-restart reads it and continues with the next batch, and because a change is
-applied only when newer than the key's row, repeating a batch changes
-nothing. Only the changed keys are recategorized, and the large tables are
-filtered against the batch's keys rather than shuffled.
+Incremental runs keep two tables under one folder: ``state`` (the newest
+archive row per key, tombstones included) and ``categorized``. Both start
+with the whole archive as version 0, and each batch adds only the rows of
+the keys that it changes; reading takes the newest rows of every key. Every
+attempt at a batch writes to folders of its own, and a line in ``commits``,
+written last, makes them count. After a stop in the middle of a batch, its
+rows are therefore ignored and the batch runs again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -27,33 +26,16 @@ from spendcat.operators.deltas import (
     initial_state,
     live_rows,
     merged_archive,
-    replace_keys,
     state_rows,
 )
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
-from spendcat.schema import CHANGE_KIND, DELTA_FILE_DATE, KEY, L1, L2, L3
+from spendcat.schema import DELTA_FILE_DATE, KEY, L1, L2, L3
 from spendcat.sources.sinks import write_table
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table, work_dir
 
 VERSION = "version"
-
-
-def latest_version(spark: SparkSession, table_root: str) -> int | None:
-    """Newest committed version under ``table_root``, or None when there is none yet."""
-    try:
-        versions = spark.read.parquet(table_root).agg(F.max(VERSION).alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if versions is None or versions["v"] is None else int(versions["v"])
-
-
-def read_version(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    return spark.read.parquet(table_root).filter(F.col(VERSION) == version).drop(VERSION)
-
-
-def write_version(df: DataFrame, table_root: str, version: int) -> None:
-    write_table(df, f"{table_root}/{VERSION}={version}", mode="overwrite")
+ATTEMPT = "attempt"
 
 
 def merge_archive_deltas(archive: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -72,8 +54,7 @@ def merge_archive_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 class IncrementalCategorizer:
     """Keeps a categorized table current as change batches arrive.
 
-    Only the keys a batch changes are recategorized; every other row is
-    carried over from the previous version.
+    Only the keys a batch changes are recategorized and written.
     """
 
     def __init__(
@@ -86,23 +67,49 @@ class IncrementalCategorizer:
     ):
         self.spark = spark
         self.root = root
-        self.state_root = f"{root}/state"
-        self.categorized_root = f"{root}/categorized"
         self.inventory = inventory
         self.taxonomy = taxonomy
         self.rules = rules
 
+    def _commits(self) -> dict[str, int]:
+        """Version by committed attempt: one entry per batch."""
+        try:
+            return {r[ATTEMPT]: r[VERSION] for r in self.spark.read.parquet(f"{self.root}/commits").collect()}
+        except AnalysisException:
+            return {}
+
     def version(self) -> int | None:
-        return latest_version(self.spark, self.state_root)
+        """The newest committed version, or None when there is none yet."""
+        return max(self._commits().values(), default=None)
+
+    def _committed(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.root}/{name}")
+        return rows.filter(F.col(ATTEMPT).isin(list(self._commits()))).drop(ATTEMPT)
+
+    def _newest(self, name: str) -> DataFrame:
+        """Rows of each key from the last batch that changed it; rows without a key stay."""
+        rows = self._committed(name)
+        changed = self._committed("state").filter(F.col(VERSION) > 0).groupBy(KEY).agg(F.max(VERSION).alias("_last"))
+        kept = rows.join(changed, KEY, "left").filter(F.col("_last").isNull() | (F.col(VERSION) >= F.col("_last")))
+        return kept.select(*[c for c in rows.columns if c != VERSION])
+
+    def _write(self, state: DataFrame, version: int) -> None:
+        """Write state rows and their categorization, then commit both."""
+        attempt = uuid.uuid4().hex
+        path = {name: f"{self.root}/{name}/{ATTEMPT}={attempt}" for name in ("state", "categorized")}
+        write_table(state.withColumn(VERSION, F.lit(version)), path["state"])
+        live = live_rows(self.spark.read.parquet(path["state"])).select(*STATE_COLUMNS)
+        categorized = categorize_spend(live, self.inventory, self.taxonomy, self.rules)
+        write_table(categorized.withColumn(VERSION, F.lit(version)), path["categorized"])
+        commit = self.spark.range(1).select(F.lit(attempt).alias(ATTEMPT), F.lit(version).alias(VERSION))
+        write_table(commit.coalesce(1), f"{self.root}/commits", mode="append")
 
     def start(self, archive: DataFrame) -> int:
         """Create version 0 from the archive unless a committed version exists."""
         current = self.version()
         if current is not None:
             return current
-        state = initial_state(archive)
-        write_version(categorize_spend(live_rows(state), self.inventory, self.taxonomy, self.rules), self.categorized_root, 0)
-        write_version(state, self.state_root, 0)
+        self._write(initial_state(archive), 0)
         return 0
 
     def apply(self, changes: DataFrame, version: int) -> None:
@@ -110,21 +117,12 @@ class IncrementalCategorizer:
         current = self.version()
         if current is None:
             raise RuntimeError("start() must run before the first batch")
-        if version <= current:
-            return
-        state = read_version(self.spark, self.state_root, current)
-        categorized = read_version(self.spark, self.categorized_root, current)
-        effective = effective_changes(state, changes)
-        write_version(effective, f"{self.root}/effective", version)
-        effective = read_version(self.spark, f"{self.root}/effective", version)
-        upserts = effective.filter(F.coalesce(F.col(CHANGE_KIND) != "D", F.lit(True)))
-        fresh = categorize_spend(upserts.select(*STATE_COLUMNS), self.inventory, self.taxonomy, self.rules)
-        write_version(replace_keys(categorized, effective).unionByName(fresh), self.categorized_root, version)
-        write_version(replace_keys(state, effective).unionByName(state_rows(effective)), self.state_root, version)
+        if version > current:
+            self._write(state_rows(effective_changes(self._committed("state"), changes)), version)
 
     def current(self) -> DataFrame:
         """The categorized table as of the newest committed batch."""
-        return read_version(self.spark, self.categorized_root, self.version())
+        return self._newest("categorized")
 
     def merged(self) -> DataFrame:
         """The merged archive (newest version per key, deletes applied) as of the newest batch.
@@ -132,7 +130,7 @@ class IncrementalCategorizer:
         This is the resumable form of :func:`merge_archive_deltas`: a restart
         continues after the last committed batch.
         """
-        return merged_archive(read_version(self.spark, self.state_root, self.version()))
+        return merged_archive(self._newest("state"))
 
 
 def change_batches(deltas: DataFrame) -> list[tuple[int, DataFrame]]:

@@ -105,16 +105,18 @@ def inventory_match_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each agency's in-scope rows and spend the inventory covers.
 
     Inventory ids are made distinct before the join, so a repeated id marks
-    a row as matched once instead of doubling it.
+    a row as matched once instead of doubling it. Rows are added up per
+    contract and agency first, so a much used vehicle is one row in the join.
     """
     tx = valid_transactions(read_table(spark, tables_dir, ARCHIVE))
     ids = read_table(spark, tables_dir, INVENTORY).select(CONTRACT_ID).distinct().withColumn("_m", F.lit(True))
-    flagged = tx.join(ids, CONTRACT_ID, "left")
+    per_contract = tx.groupBy(CONTRACT_ID, AWARDING_AGENCY).agg(F.count(F.lit(1)).alias("_n"), F.sum(AMOUNT).alias("_sum"))
+    flagged = per_contract.join(ids, CONTRACT_ID, "left")
     matched = F.col("_m").isNotNull()
     per_agency = flagged.groupBy(AWARDING_AGENCY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(matched, F.lit(1))).alias("n_matched"),
-        F.coalesce(F.sum(F.when(matched, F.col(AMOUNT))), F.lit(0.0)).alias("matched_obligation"),
+        F.sum("_n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(matched, F.col("_n"))), F.lit(0)).cast("long").alias("n_matched"),
+        F.coalesce(F.sum(F.when(matched, F.col("_sum"))), F.lit(0.0)).alias("matched_obligation"),
     )
     return per_agency.select(
         AWARDING_AGENCY, "n_rows", "n_matched", (F.col("n_matched") / F.col("n_rows")).alias("match_share"),

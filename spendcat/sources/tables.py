@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,49 +13,21 @@ INVENTORY = "contract_inventory"
 TAXONOMY = "category_taxonomy"
 
 
-# Fact tables whose rows carry CPU-heavy work (text rules); lookups are broadcast instead.
-FACT_TABLES = (ARCHIVE, DELTAS)
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores when it arrives in fewer splits than cores.
-
-    A file written as one Parquet row group is read by one task, which would
-    run every rule on one core. Large inputs already have many splits and
-    are returned unchanged, so no shuffle is added at scale. Filters and
-    column pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``; fact tables are spread over the cores."""
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread_over_cores(df) if name in FACT_TABLES else df
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the session names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming progress or write intermediate
-    tables put them here, so a lost executor never loses state. Only a
-    local-mode session without the setting gets a fresh local folder.
+    tables put them here, so a lost executor never loses state.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="spendcat-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and every executor can reach")
+    return folder
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

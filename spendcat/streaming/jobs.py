@@ -16,8 +16,6 @@ from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
 from spendcat.plans.ingest import archive_quarantine, typed_archive
 from spendcat.schema import AMOUNT, CHANGE_KIND, CHANGE_SEQ, EXCLUDED, KEY, L1, L3, LAST_MODIFIED
-from spendcat.operators.joins import maybe_broadcast
-from spendcat.sources.tables import spread_over_cores
 from spendcat.streaming.batches import file_stream, read_batches, write_batch
 
 
@@ -122,7 +120,6 @@ class DailySpendByLevel1:
         return marks.filter(F.col("batch") < batch_id).agg(F.max("max_stamp")).scalar()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_over_cores(batch)
         rows = batch.filter(not_delete() & F.col(LAST_MODIFIED).isNotNull())
         previous = self._previous_max(batch_id)
         if previous is not None:
@@ -170,14 +167,12 @@ def start_exclusion_alerts(
 
     All rows of one change arrive in the same micro-batch, so the least
     level 3 per change is computed inside the batch, without stream state.
-    The archive's excluded keys are first narrowed to the batch's keys,
-    broadcast when proven small, so the large key set is not shuffled for
-    every batch.
+    The archive's excluded keys are first narrowed to the batch's keys.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        excluded = categorize_changes(spread_over_cores(batch), inventory, taxonomy).filter(F.col(L1) == EXCLUDED)
-        batch_keys = maybe_broadcast(excluded.select(KEY).filter(F.col(KEY).isNotNull()).distinct(), 2_000_000)
+        excluded = categorize_changes(batch, inventory, taxonomy).filter(F.col(L1) == EXCLUDED)
+        batch_keys = excluded.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
         known = already_excluded.join(batch_keys, KEY, "left_semi")
         fresh = excluded.join(known, KEY, "left_anti")
         alerts = fresh.groupBy(CHANGE_SEQ, KEY).agg(F.min(L3).alias(L3))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendcat.operators.deltas import apply_changes, initial_state, merged_archive
 from spendcat.plans import deltas, deltas_sql
 from spendcat.plans.deltas import IncrementalCategorizer, change_batches
+from spendcat.sources.sinks import write_table
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table
 
 
@@ -65,6 +66,27 @@ def test_incremental_resumes_and_matches_one_batch(spark, inputs):
     assert canon_rows(single.current().collect()) == canon_rows(second.current().collect())
 
 
+def test_stop_before_commit_is_repeated(spark, inputs, monkeypatch):
+    tables, _ = inputs
+    runner = IncrementalCategorizer(spark, tempfile.mkdtemp(prefix="spendcat-incremental-"), tables[INVENTORY], tables[TAXONOMY])
+    runner.start(tables[ARCHIVE])
+    before, batch = canon_rows(runner.current().collect()), change_batches(tables[DELTAS])[0][1]
+
+    def stops_at_commit(df, path, **options):
+        if path.endswith("commits"):
+            raise RuntimeError("stopped")
+        write_table(df, path, **options)
+
+    monkeypatch.setattr(deltas, "write_table", stops_at_commit)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runner.apply(batch, 1)
+    assert runner.version() == 0 and canon_rows(runner.current().collect()) == before
+    monkeypatch.undo()
+    runner.apply(batch, 1)
+    added = spark.read.parquet(f"{runner.root}/state").filter("version = 1").groupBy("attempt").count().collect()
+    assert runner.version() == 1 and len(added) == 2 and all(r["count"] <= batch.count() for r in added)
+
+
 def test_diff_statuses(spark, inputs):
     _, d = inputs
     diff = deltas.categorization_diff_after_deltas_job(spark, d)

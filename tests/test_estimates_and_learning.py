@@ -64,7 +64,7 @@ def test_learning_jobs_run(spark, data_root):
     scores = learning.obligation_anomaly_scores_job(spark, d)
     assert scores.filter(F.col("score") < 0).count() == 0
     sugg = learning.psc_category_suggestion_job(spark, d)
-    assert sugg.filter(F.col("rank") > 3).count() == 0
+    assert sugg.filter(F.col("rank") == 1).count() == sugg.select("product_or_service_code").distinct().count()
 
 
 def test_anomaly_flags_outlier(spark):

@@ -25,6 +25,19 @@ def _components(nodes, edges):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
+def test_long_chain_folds_in_few_rounds(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    # Ids rise towards the middle from both ends, so neither end is the least of its neighbours' neighbours.
+    chain = [*range(0, 400, 2), *range(399, 0, -2)]
+    checkpoints, plain = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: checkpoints.append(1) or plain(df, *a))
+    edges = spark.createDataFrame(list(zip(chain, chain[1:], strict=False)), "src int, dst int")
+    labels = connected_components(spark.range(400), edges).collect()
+    assert len(labels) == 400 and {r["component"] for r in labels} == {0}
+    assert len(checkpoints) < 1 + 2 * 20
+
+
 def test_connected_components_match_union_find(spark):
     # A long chain, a star, a cycle, an isolated node and a self link.
     chain = [(f"c{i:02d}", f"c{i + 1:02d}") for i in range(20)]

@@ -79,17 +79,17 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
-def test_enrich_with_salted_inventory_join(spark, data_root):
+def test_enrich_with_inventory_too_large_to_broadcast(spark, data_root):
     from spendcat.operators.prepare import enrich_archive
     from spendcat.plans.core import load_inputs
 
     tables = os.path.join(data_root, "sf0.01")
-    # Keep Spark from broadcasting the small inventory on its own, so the salted shuffle join runs.
+    # Keep Spark from broadcasting the small inventory so both sides are shuffled.
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         archive, inventory, taxonomy = load_inputs(spark, tables)
-        df = enrich_archive(archive, inventory, taxonomy, max_broadcast_rows=0)
+        df = enrich_archive(archive, inventory, taxonomy)
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         assert_same(df, tables, reference_sql.ENRICHED_ARCHIVE_SQL)

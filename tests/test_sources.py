@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from spendcat.functions.parsing import parse_amount
 from spendcat.functions.text import currency
 from spendcat.plans.ingest import archive_quarantine, read_categorized_tsv, typed_archive
 from spendcat.schema import MissingColumnError
@@ -102,19 +103,11 @@ def test_typed_archive_and_quarantine(spark):
     assert reasons == ["unparseable action_date", "unparseable action_date", "unparseable federal_action_obligation"]
 
 
-def test_salted_join_equals_plain_join(spark):
-    from spendcat.operators.joins import hot_keys, salted_left_join
-
-    # One hot key holds most rows; a repeated lookup id, a missing id and null keys are included.
-    left = spark.createDataFrame(
-        [("HOT", i) for i in range(3000)] + [("A", 1), ("B", 2), (None, 3), ("MISSING", 4)], "k string, v int"
-    )
-    right = spark.createDataFrame([("HOT", "h"), ("A", "a1"), ("A", "a2"), ("B", "b"), (None, "n")], "k string, name string")
-    hot = hot_keys(left, "k", hot_fraction=0.1, sample_fraction=0.5, min_sampled=5)
-    assert [r[0] for r in hot.collect()] == ["HOT"]
-    got = sorted(salted_left_join(left, right, "k", hot, salts=8).collect(), key=repr)
-    expected = sorted(left.join(right, "k", "left").select("k", "v", "name").collect(), key=repr)
-    assert got == expected
+def test_only_decimal_text_is_an_amount(spark):
+    texts = ["NaN", "inf", "-Infinity", "1e400", "12d", "0x1p3", "", "n/a", None, "1.5E+07", " -3.25 ", ".5", "7."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.select("i", parse_amount("t").alias("a")).orderBy("i").select("a").collect()]
+    assert got == [None] * 9 + [1.5e7, -3.25, 0.5, 7.0]
 
 
 def test_files_in_files_out(spark, scratch_dir):
