@@ -29,7 +29,7 @@ def with_passages(messages: DataFrame, text: str = "text") -> DataFrame:
     here, before = (lambda i: F.get("_lines", i)), (lambda i: F.get("_lines", i - 1))
     begins = lambda i: (i == 0) | (here(i)["level"] != before(i)["level"]) | (F.trim(before(i)["line"]) == "")
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
-    messages = messages.withColumn("own_text", F.trim(F.array_join(own, "\n"))).withColumn("_starts", F.filter(places, begins))
+    messages = messages.withColumn("own_text", F.trim(F.array_join(own, "\n"), F.lit(" \t\r\n"))).withColumn("_starts", F.filter(places, begins))
     length = lambda start, i: F.coalesce(F.get("_starts", i + 1), F.size("_lines")) - start
     paragraph = lambda s, i: F.array_join(F.transform(F.slice("_lines", s + 1, length(s, i)), lambda l: l["line"]), " ")
     passages = F.transform("_starts", lambda s, i: F.struct(here(s)["level"].alias("level"), _normal(paragraph(s, i)).alias("said")))

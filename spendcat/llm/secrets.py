@@ -57,7 +57,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     )
     own_name = F.regexp_extract("word", ASSIGNED + r"[\"']?(.*)", 1)
     assigned = F.concat_ws(" ", "before", F.lit("")).rlike(ASSIGNED + r"[\"'\x20]*$") | (own_name != "")
-    mixed = F.regexp_extract("word", MIXED, 0)
+    mixed = F.regexp_replace(F.regexp_extract("word", MIXED, 0), r"^[A-Za-z_-]+=(?=[^=])", "")  # name=value
     value = F.when(mixed != "", mixed).when(
         assigned, F.regexp_extract(F.when(own_name != "", own_name).otherwise(F.col("word")), VALUE, 0)
     )
