@@ -20,7 +20,7 @@ from xxhash import xxh32_intdigest
 from spendcat.llm.texts import add_columns
 
 BUCKETS = 1 << 16
-GRAM_SIZES = (2, 3, 4)
+GRAM_SIZES = (3, 4)
 LONGEST_WORD = 64
 REPEATED = xxh32_intdigest("repeated sequence") % BUCKETS
 MAX_CACHED_WORDS = 500_000
@@ -30,8 +30,8 @@ def word_features(word: str) -> list[int]:
     """The buckets of a word and its character n-grams. A longer string than any word, such as encoded
     data, is taken in pieces of 64 characters, so that its features do not need a table of their own."""
     edged = f"<{word}>"
-    grams = {edged[i : i + n] for n in GRAM_SIZES for i in range(len(edged) - n + 1)}
-    return [xxh32_intdigest(g) % BUCKETS for g in [edged, *sorted(grams)]]
+    grams = [edged[i : i + n] for n in GRAM_SIZES for i in range(len(edged) - n + 1)]
+    return [xxh32_intdigest(g) % BUCKETS for g in [edged, *grams]]
 
 
 def split_words(text: str | None) -> list[str]:
@@ -58,18 +58,19 @@ class SubwordModel:
     def scorer(self) -> Callable[[list], list[tuple[float]]]:
         """A function from texts to the probability of class 1. It remembers the words it has met."""
         cache: dict[str, tuple[float, int]] = {}
+        margins = self.margins.tolist()
 
         def score(text: str | None) -> float:
             words = split_words(text)
             repeated = count_repeated(words)
-            total, n = float(self.margins[REPEATED]) * repeated, repeated
+            total, n = margins[REPEATED] * repeated, repeated
             for word in words:
                 known = cache.get(word)
                 if known is None:
                     if len(cache) >= MAX_CACHED_WORDS:
                         cache.clear()
                     features = word_features(word)
-                    known = cache[word] = (float(self.margins[features].sum()), len(features))
+                    known = cache[word] = (sum(map(margins.__getitem__, features)), len(features))
                 total += known[0]
                 n += known[1]
             return float(1 / (1 + np.exp(-np.clip(total / max(n, 1) + self.bias, -50, 50))))
@@ -80,8 +81,9 @@ class SubwordModel:
 def _bag(text: str | None, cache: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features of a text with their shares."""
     words = split_words(text)
-    for word in set(words) - cache.keys():
-        cache[word] = np.array(word_features(word), np.int32)
+    for word in words:
+        if word not in cache:
+            cache[word] = np.array(word_features(word), np.int32)
     repeated = np.full(count_repeated(words), REPEATED, np.int32)
     found, counts = np.unique(np.concatenate([*map(cache.__getitem__, words), repeated]), return_counts=True)
     return found, (counts / max(counts.sum(), 1)).astype(np.float32)
