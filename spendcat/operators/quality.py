@@ -31,7 +31,7 @@ def inventory_key_problems(inventory: DataFrame) -> DataFrame:
     problems = F.array_compact(
         F.array(
             F.when(F.col("n_rows") >= 2, F.lit("repeated")),
-            F.when(F.col(CONTRACT_ID).rlike(r"^\s|\s$"), F.lit("untrimmed")),
+            F.when(F.col(CONTRACT_ID).rlike(r"(?U)^\s|\s$"), F.lit("untrimmed")),
             F.when(F.col(CONTRACT_ID).rlike(r"\p{Ll}"), F.lit("lower_case")),
         )
     )

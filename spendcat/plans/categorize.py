@@ -60,6 +60,7 @@ def run_categorization(
     mode: str = "errorifexists",
     single_file: bool = False,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    keep_spaces: bool = False,
 ) -> None:
     """The job from delimited files to delimited files.
 
@@ -67,7 +68,8 @@ def run_categorization(
     missing required column fails naming the part and column), the
     tab-separated inventory and taxonomy, categorizes, and writes one
     tab-separated folder with a header. An existing output path is refused
-    unless ``mode`` says otherwise.
+    unless ``mode`` says otherwise. ``keep_spaces`` keeps leading and trailing
+    spaces of the written text.
     """
     from spendcat.schema import INVENTORY_REQUIRED, TAXONOMY_REQUIRED
     from spendcat.sources.delimited import read_archive_parts, read_lookup_tsv
@@ -76,4 +78,5 @@ def run_categorization(
     archive = read_archive_parts(spark, archive_paths, WORKING_COLUMNS)
     inventory = read_lookup_tsv(spark, inventory_path, INVENTORY_REQUIRED, "contract inventory")
     taxonomy = read_lookup_tsv(spark, taxonomy_path, TAXONOMY_REQUIRED, "category taxonomy")
-    write_tsv(categorize_spend(archive, inventory, taxonomy, rules), output_path, mode=mode, single_file=single_file)
+    categorized = categorize_spend(archive, inventory, taxonomy, rules)
+    write_tsv(categorized, output_path, mode=mode, single_file=single_file, keep_spaces=keep_spaces)

@@ -110,6 +110,15 @@ def test_only_decimal_text_is_an_amount(spark):
     assert got == [None] * 9 + [1.5e7, -3.25, 0.5, 7.0]
 
 
+def test_tsv_keeps_spaces_when_asked(spark, scratch_dir):
+    from spendcat.sources.sinks import write_tsv
+
+    rows = [(1, " lead"), (2, "trail "), (3, 'tab\there "quoted" \\ done'), (4, None)]
+    write_tsv(spark.createDataFrame(rows, "i int, t string"), os.path.join(scratch_dir, "spaces"), keep_spaces=True)
+    back = spark.read.option("header", True).option("sep", "\t").csv(os.path.join(scratch_dir, "spaces"))
+    assert sorted((int(r.i), r.t) for r in back.collect()) == rows
+
+
 def test_files_in_files_out(spark, scratch_dir):
     from spendcat.plans.categorize import run_categorization
 
