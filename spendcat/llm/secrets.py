@@ -111,6 +111,7 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         F.concat(name, F.lit("="), value),
         F.concat(F.lit('"'), name, F.lit('": "'), value, F.lit('",')),
         F.concat(name, F.lit(": "), value),
+        F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(packed("i"), "+/", "")), 1, 16)),
     ])
     compound = F.concat_ws("_", word(4), word(5), word(6), F.pmod("id", F.lit(100)).cast("string"), word(7))
     uuid = F.regexp_replace(F.md5(digest("e")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
