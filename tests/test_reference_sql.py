@@ -5,8 +5,8 @@ import os
 import pytest
 from compare import assert_same
 
-from spendcat.plans import analytics, analytics_sql, core, deltas, deltas_sql, ingest, quality, quality_sql
-from spendcat.plans import reference_sql, reports, reports_sql
+from spendcat.plans import analytics, analytics_sql, contracts, contracts_sql, core, deltas, deltas_sql, history
+from spendcat.plans import history_sql, ingest, quality, quality_sql, reference_sql, reports, reports_sql
 
 JOBS = [
     (core.categorize_spend_job, reference_sql.CATEGORIZED_SPEND_SQL),
@@ -69,6 +69,12 @@ JOBS = [
     (analytics.contract_family_components_job, analytics_sql.CONTRACT_FAMILY_COMPONENTS_SQL),
     (analytics.vendor_name_resolution_job, analytics_sql.VENDOR_NAME_RESOLUTION_SQL),
     (ingest.ingest_archive_job, analytics_sql.TYPED_ARCHIVE_SQL),
+    (history.transaction_history_job, history_sql.TRANSACTION_HISTORY_SQL),
+    (history.spend_restatement_by_delivery_job, history_sql.SPEND_RESTATEMENT_BY_DELIVERY_SQL),
+    (contracts.spend_under_management_job, contracts_sql.SPEND_UNDER_MANAGEMENT_SQL),
+    (contracts.spend_by_contract_family_job, contracts_sql.SPEND_BY_CONTRACT_FAMILY_SQL),
+    (contracts.spend_outside_contract_period_job, contracts_sql.SPEND_OUTSIDE_CONTRACT_PERIOD_SQL),
+    (contracts.literal_reading_differences_job, contracts_sql.LITERAL_READING_DIFFERENCES_SQL),
 ]
 
 
