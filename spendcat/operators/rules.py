@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from spendcat.functions.text import contains_any, keyword_hits
 from spendcat.schema import (
+    AMOUNT,
     AWARDING_AGENCY,
     DEFENSE_AGENCY,
     EXCLUDED,
     FUNDING_AGENCY,
+    KEY,
     L1,
     L2,
     L3,
@@ -225,6 +227,23 @@ def rule_matches(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return exploded.withColumns(levels).select(*enriched.columns, RULE_ID)
 
 
+def rule_audit(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Key, levels and amount of every (rule, matched row), and of every row that ends excluded as ``BLANK``.
+
+    Both come from one scan: ``BLANK`` joins the array of matching rules
+    before it is exploded.
+    """
+    final = F.col("_outcome")
+    rows = enriched.withColumn("_outcome", rule_outcome(rules, blank=True))
+    blank = F.when(final[L1] == EXCLUDED, F.array(F.lit("BLANK"))).otherwise(F.array().cast("array<string>"))
+    rows = rows.withColumn(RULE_ID, F.explode(F.concat(matched_rule_ids(rules), blank)))
+    levels = [
+        F.when(F.col(RULE_ID) == "BLANK", final[level]).otherwise(_level_after(rules, level, F.col(RULE_ID))).alias(level)
+        for level in (L1, L2, L3)
+    ]
+    return rows.select(RULE_ID, KEY, *levels, AMOUNT)
+
+
 def matched_rule_ids(rules: Sequence[Rule]) -> Column:
     """Array of the ids of all matching rules, in rule order."""
     return F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.rule_id)) for r in rules]))

@@ -21,11 +21,11 @@ from spendcat.operators.prepare import (
     join_taxonomy,
     valid_transactions,
 )
-from spendcat.operators.rules import apply_rules, blank_excluded_level2, rule_matches
+from spendcat.operators.rules import apply_rules, blank_excluded_level2, rule_audit, rule_matches
 from spendcat.functions.parsing import parse_amount
 from spendcat.operators.reports import ranked_top
 from spendcat.plans.categorize import categorize_spend
-from spendcat.schema import AMOUNT, AWARD, CONTRACT_ID, EXCLUDED, KEY, L1, L2, L3, PARENT, RULE_ID
+from spendcat.schema import AMOUNT, AWARD, CONTRACT_ID, KEY, L1, L2, L3, PARENT, RULE_ID
 from spendcat.sources.tables import ARCHIVE, INVENTORY, TAXONOMY, read_table
 
 
@@ -189,14 +189,8 @@ def with_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (rule, matched row) with the levels that rule assigns, plus final excluded rows."""
-    enriched = enriched_table(spark, tables_dir)
-    audit_cols = [RULE_ID, KEY, L1, L2, L3, AMOUNT]
-    per_rule = rule_matches(enriched, DEFAULT_RULES).select(*audit_cols)
-    final = categorized_table(spark, tables_dir)
-    blanked = final.filter(F.col(L1) == EXCLUDED).select(F.lit("BLANK").alias(RULE_ID), KEY, L1, L2, L3, AMOUNT)
-    audit = per_rule.unionByName(blanked)
-    return audit.withColumn("currency", currency(AMOUNT))
+    """Every (rule, matched row) with the levels that rule assigns, plus final excluded rows as ``BLANK``."""
+    return rule_audit(enriched_table(spark, tables_dir), DEFAULT_RULES).withColumn("currency", currency(AMOUNT))
 
 
 def rule_audit_preview_job(spark: SparkSession, tables_dir: str, rows_per_rule: int = 20) -> DataFrame:

@@ -101,3 +101,9 @@ def test_enrich_with_inventory_too_large_to_broadcast(spark, data_root):
         assert_same(df, tables, reference_sql.ENRICHED_ARCHIVE_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_rule_audit_scans_the_archive_once(spark, data_root):
+    df = core.rule_audit_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
