@@ -39,13 +39,17 @@ def unit_hash(seed: int, cols: Sequence[str]) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def stratified_sample(rows: DataFrame, fraction: float, seed: int, out_cols: Sequence[str]) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, fraction: float, seed: int, out_cols: Sequence[str], row_id: Sequence[str] | None = None
+) -> DataFrame:
     """Keep each row with probability ``fraction``, decided by a hash of the row and the seed.
 
     Every stratum is sampled at the same rate, so each level-2 group keeps
     about ``fraction`` of its rows; the same seed always gives the same sample.
+    Copies of a row are kept or dropped together unless ``row_id`` names
+    columns that tell them apart, which are then hashed instead.
     """
-    return rows.filter(unit_hash(seed, rows.columns) < fraction).select(*out_cols)
+    return rows.filter(unit_hash(seed, row_id or rows.columns) < fraction).select(*out_cols)
 
 
 def top_vendors_by_rows(archive: DataFrame, k: int = 20) -> DataFrame:

@@ -16,7 +16,8 @@ from spendcat.operators.graph import component_sizes, connected_components
 from spendcat.operators.neardup import near_duplicate_pairs
 from spendcat.operators.prepare import valid_transactions
 from spendcat.operators.quality import latest_versions
-from spendcat.plans.core import categorized_table
+from spendcat.plans.categorize import categorize_spend
+from spendcat.plans.core import categorized_table, load_inputs
 from spendcat.schema import AMOUNT, AWARD, L1, L2, PARENT, VENDOR
 from spendcat.sources.tables import ARCHIVE, read_table
 
@@ -34,8 +35,16 @@ def approx_obligation_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stratified_review_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeatable one-percent sample of categorized rows, even across level 2 groups."""
-    return stratified_sample(categorized_table(spark, tables_dir), 0.01, REVIEW_SAMPLE_SEED, SAMPLE_COLUMNS)
+    """Repeatable one-percent sample of categorized rows, even across level 2 groups.
+
+    Rows are told apart by their place in the files of the archive and both
+    lookups, so that copies are drawn independently.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    ids = ["_archive_row", "_inventory_row", "_taxonomy_row"]
+    archive, inventory, taxonomy = (df.withColumn(i, place) for df, i in zip(load_inputs(spark, tables_dir), ids, strict=True))
+    rows = categorize_spend(archive, inventory, taxonomy, carry=ids[:1])
+    return stratified_sample(rows, 0.01, REVIEW_SAMPLE_SEED, SAMPLE_COLUMNS, ids)
 
 
 def approx_top_vendors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

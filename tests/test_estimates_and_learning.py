@@ -38,6 +38,21 @@ def test_sample_is_repeatable_and_near_one_percent(spark):
         assert abs(n - 500) <= 3 * math.sqrt(0.0099 * 50_000) + 1
 
 
+def test_copies_are_sampled_independently(spark):
+    copies = spark.range(20_000).select("id", F.lit("same").alias("v2_level_2_category"))
+    kept = stratified_sample(copies, 0.01, 7, ["v2_level_2_category"], row_id=["id"]).count()
+    assert abs(kept - 200) <= 3 * math.sqrt(0.0099 * 20_000) + 1
+
+
+def test_review_sample_holds_categorized_rows(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    sample, rows = analytics.stratified_review_sample_job(spark, d), categorized_table(spark, d)
+    assert sorted(map(str, sample.collect())) == sorted(map(str, sample.collect()))
+    assert sample.exceptAll(rows.select(*sample.columns)).count() == 0
+    n = rows.count()
+    assert abs(sample.count() - 0.01 * n) <= 3 * math.sqrt(0.0099 * n) + 1
+
+
 def test_top_vendors_exact_counts(spark):
     rows = [(f"v{i % 30}",) for i in range(1000)] + [(None,)] * 50 + [("v0",)] * 40
     df = spark.createDataFrame(rows, "recipient_name string")
