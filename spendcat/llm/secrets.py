@@ -3,7 +3,7 @@
 Candidates are long strings of letters and digits, and shorter ones that stand right behind the name of a
 credential. The forest judges their length, how often the kind of character changes, how much of them is
 made of dictionary words, whether they belong to a path, and the words beside them. Everything runs as
-DataFrame operations, and only texts with a candidate are split into words.
+DataFrame operations, and only texts with a candidate are taken apart.
 """
 
 from __future__ import annotations
@@ -16,13 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-CREDENTIAL = r"(?i)(?:secret|token|passwo?r?d|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth)"
+CREDENTIAL = r"(?i:secret|token|passwo?r?d|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth)"
 HARMLESS = r"(?i)(?:commit|checksum|digest|sha-?\d*|md5|uuid|etag|revision|version|build|example|sample|blob)"
-MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
-ASSIGNED = CREDENTIAL + r"[\w-]{0,40}[\"']?[\x20\x09]{0,4}[:=]"
+# A credential's name with what stands between it and the value.
+ASSIGNED = CREDENTIAL + r"[\w-]{0,40}+[\"']?[\x20\x09]{0,4}[:=]"
+NAMED = ASSIGNED + r"[\x20\x09-\x0D]*+[\"']?"
 VALUE = r"[A-Za-z0-9+/_=-]{8,}+(?![\"']?[:=])"
+SIGNED = r"(?<![A-Za-z0-9+/_-])eyJ[\w-]++(?:\.[\w-]++)++"  # JSON web tokens, with payload and signature
+MIXED = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])(?![\w-]*?" + ASSIGNED + ")"
+    r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![\w\"'=]))?"
+)
+BARE = f"{SIGNED}|{MIXED}"
+CANDIDATE = f"{NAMED}(?:{SIGNED}|{VALUE})|{BARE}"
 WORD_PATH = r"://|/[\w.-]+/|\.[a-z]{2,4}$|^[\w-]+(?:/[\w-]+)+"
+OWN_WORD = r"[^\s\"'?&=,;(){}<>\[\]]*"
 NEIGHBOURS = 3
+NEAR_CHARS = 200
 
 # Words that make up identifiers, placeholders and file names.
 DICTIONARY = (
@@ -44,25 +54,29 @@ FEATURES = (
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(`key`, value, before, word, after) for every candidate; none for a null or empty text."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = rows.where(F.col("text").rlike(MIXED) | F.col("text").rlike(ASSIGNED))
-    rows = rows.select("key", F.array_remove(F.split("text", SPACE, -1), "").alias("words"))
-    place = F.greatest(F.col("at") - NEIGHBOURS, F.lit(0))
-    near = rows.select("key", "words", F.posexplode("words").alias("at", "word")).select(
+    """(`key`, value, before, word, after) for every candidate; none for a null or empty text.
+
+    `before` reaches back to the candidate before it at most, so that each one is judged by its own name."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
+    matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    rows = rows.select("key", matches.alias("match"), F.split("text", CANDIDATE, -1).alias("left"))
+    rows = rows.withColumn("right", F.slice("left", F.lit(2), F.size("match")))
+    each = rows.select("key", F.inline(F.arrays_zip("match", "left", "right"))).where("match IS NOT NULL")
+    name = F.regexp_extract("match", f"^{NAMED}", 0)
+    each = each.select(
         "key",
-        "word",
-        F.array_join(F.slice("words", place + 1, F.col("at") - place), " ").alias("before"),
-        F.array_join(F.slice("words", F.col("at") + 2, F.lit(NEIGHBOURS)), " ").alias("after"),
+        F.substr("match", F.length(name) + 1).alias("value"),
+        F.concat(F.right("left", F.lit(NEAR_CHARS)), name).alias("left"),
+        F.left("right", F.lit(NEAR_CHARS)).alias("right"),
     )
-    own_name = F.regexp_extract("word", ASSIGNED + r"[\"']?(.*)", 1)
-    assigned = F.concat_ws(" ", "before", F.lit("")).rlike(ASSIGNED + r"[\"'\x20]*$") | (own_name != "")
-    mixed = F.regexp_replace(F.regexp_extract("word", MIXED, 0), r"^[A-Za-z_-]+=(?=[^=])", "")  # name=value
-    value = F.when(mixed != "", mixed).when(
-        assigned, F.regexp_extract(F.when(own_name != "", own_name).otherwise(F.col("word")), VALUE, 0)
+    spaced = lambda c: F.regexp_replace(c, SPACE, " ")
+    return each.select(
+        F.col("key").alias(key),
+        "value",
+        F.substring_index(spaced(F.col("left")), " ", -NEIGHBOURS - 1).alias("before"),
+        F.concat(F.regexp_extract("left", OWN_WORD + "$", 0), "value", F.regexp_extract("right", "^" + OWN_WORD, 0)).alias("word"),
+        F.substring_index(spaced(F.regexp_replace("right", r"^\S+", "")), " ", NEIGHBOURS + 1).alias("after"),
     )
-    found = near.withColumn("value", value).where("value != ''")
-    return found.select(F.col("key").alias(key), "value", "before", "word", "after")
 
 
 def _share(part: Column) -> Column:
@@ -76,7 +90,6 @@ def with_features(found: DataFrame) -> DataFrame:
         kinds = F.regexp_replace(kinds, pattern, kind)
     runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
     left = F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
-    before = F.concat_ws(" ", "before", "word")
     return found.withColumns(
         {
             "length": F.length("value").cast("double"),
@@ -85,9 +98,9 @@ def with_features(found: DataFrame) -> DataFrame:
             "distinct": _share(F.size(F.array_distinct(F.split(F.lower("value"), "")))),
             "dictionary": 1 - _share(left),
             "in_path": F.col("word").rlike(WORD_PATH).cast("double"),
-            "assigned": before.rlike(r"[:=][\x20\"']*[A-Za-z0-9+/_=-]+[\"']?\W*$").cast("double"),
-            "credential_near": before.rlike(CREDENTIAL).cast("double"),
-            "harmless_near": F.concat_ws(" ", before, "after").rlike(HARMLESS).cast("double"),
+            "assigned": F.col("before").rlike(r"[:=][\x20\"']*$").cast("double"),
+            "credential_near": F.col("before").rlike(CREDENTIAL).cast("double"),
+            "harmless_near": F.concat_ws(" ", "before", "after").rlike(HARMLESS).cast("double"),
         }
     )
 
@@ -106,12 +119,14 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     value = pick(1, [F.sha1(digest("a")), F.md5(digest("b")), F.substring(packed("c"), F.lit(1), size), F.substring(digest("d"), F.lit(1), size)])
     value = F.when(F.pmod(F.xxhash64("id", F.lit(9)), F.lit(4)) == 0, F.upper(value)).otherwise(value)
     name = pick(2, [F.lit(n) for n in ("token", "api_key", "secret", "password", "AUTH_TOKEN", "aws_secret_access_key", "TOKEN")])
+    signed = F.concat_ws(".", *(F.concat(F.lit(start), F.translate(packed(salt), "+/", "-_")) for start, salt in (("eyJ", "j"), ("eyJ", "k"), ("", "l"))))
     credential = pick(3, [
         F.concat(name, F.lit(' = "'), value, F.lit('"')),
         F.concat(name, F.lit("="), value),
         F.concat(F.lit('"'), name, F.lit('": "'), value, F.lit('",')),
         F.concat(name, F.lit(": "), value),
         F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(packed("i"), "+/", "")), 1, 16)),
+        F.concat(pick(14, [F.lit(""), F.lit("Bearer "), F.concat(name, F.lit(": "))]), signed),
     ])
     compound = F.concat_ws("_", word(4), word(5), word(6), F.pmod("id", F.lit(100)).cast("string"), word(7))
     uuid = F.regexp_replace(F.md5(digest("e")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
@@ -150,7 +165,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", tex
 def redact_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The same rows and columns, with every credential in a text replaced by `[SECRET]`."""
     secrets = find_secrets(docs, model, key, text).groupBy(F.col(key).alias("_key"))
-    secrets = secrets.agg(F.reverse(F.sort_array(F.collect_set("value"))).alias("_secrets"))
+    longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
+    secrets = secrets.agg(longest_first["value"].alias("_secrets"))
     clean = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit("[SECRET]")))
     joined = docs.join(secrets, docs[key].eqNullSafe(F.col("_key")), "left")
     return joined.withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns)
