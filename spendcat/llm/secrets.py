@@ -1,7 +1,7 @@
 """Credentials in text: patterns propose strings, a random forest removes the false positives.
 
-Candidates are long strings of letters and digits, and shorter ones that stand right behind the name of a
-credential. The forest judges their length, how often the kind of character changes, how much of them is
+Candidates are long strings of letters and digits, keys that begin in a known way, and whatever stands right
+behind the name of a credential. The forest judges their length, how often the kind of character changes, how much of them is
 made of dictionary words, whether they belong to a path, and the words beside them. Everything runs as
 DataFrame operations, and only texts with a candidate are taken apart.
 """
@@ -16,20 +16,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-CREDENTIAL = r"(?i:secret|token|passwo?r?d|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth)"
+CREDENTIAL = (
+    r"(?i:secret(?!ar)|token|passwo?r?d|passphrase|pwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz])))"
+)
 HARMLESS = r"(?i)(?:commit|checksum|digest|sha-?\d*|md5|uuid|etag|revision|version|build|example|sample|blob)"
 # A credential's name with what stands between it and the value.
-ASSIGNED = CREDENTIAL + r"[\w-]{0,40}+[\"']?[\x20\x09]{0,4}[:=]"
-NAMED = ASSIGNED + r"[\x20\x09-\x0D]*+[\"']?"
-VALUE = r"[A-Za-z0-9+/_=-]{8,}+(?![\"']?[:=])"
-SIGNED = r"(?<![A-Za-z0-9+/_-])eyJ[\w-]++(?:\.[\w-]++)++"  # JSON web tokens, with payload and signature
+ASSIGNED = CREDENTIAL + r"[\w-]{0,40}+(?:\\*[\"'])?[\x20\x09]{0,4}[:=]"
+NAMED = ASSIGNED + r"[\x20\x09-\x0D]*+(?i:(?:bearer|basic)\x20++)?+(?:\\*[\"'])?+"
+# A value in quotes goes up to the same quote. One without goes up to white space, a quote, a tag or the next
+# name or key of a list; punctuation at its end is not part of it.
+QUOTED = r"(?<=([\"']))(?:(?!\\*\1)[^\\\r\n]|\\(?!\1\s*+[,:}\]])[^\r\n]){4,}+(?=\\*\1)"
+NEXT = r"(?:amp;)?\s*+[\"']?(?:[\w.-]{1,60}+[\"']?[:=]|[A-Za-z0-9+/_-]{16})"
+PLAIN = (
+    r"(?!\w++://|[\w.-]++:\s|[\w-]*?" + ASSIGNED + r")"
+    r"(?:[^\s\"'`<,;&|.)\]}]|<(?![/!A-Za-z])|[,;&|](?!" + NEXT + r")(?![,;.)\]}]*+(?:[\s\"'`<]|$))|[.)\]}](?![,;.)\]}]*+(?:[\s\"'`<]|$))){4,}+"
+)
+# Keys that are known by how they begin, and JSON web tokens with payload and signature.
+KNOWN = (
+    r"(?<![A-Za-z0-9+/_-])(?:eyJ[\w-]++(?:\.[\w-]++)++|A(?:KIA|SIA|IDA|ROA|GPA|NPA|BIA|CCA)[A-Z0-9]{16}(?![A-Za-z0-9])"
+    r"|gh[oprsu]_[A-Za-z0-9]{20,}+|github_pat_\w{20,}+|glpat-[\w-]{16,}+|xox[a-z]-[\w-]{10,}+|[prs]k_(?:live|test)_\w{10,}+"
+    r"|sk-[\w-]{20,}+|AIza[\w-]{30,}+|SG\.[\w-]{10,}+\.[\w-]{10,}+)"
+)
 MIXED = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])(?![\w-]*?" + ASSIGNED + ")"
     r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![\w\"'=]))?"
 )
-BARE = f"{SIGNED}|{MIXED}"
-CANDIDATE = f"{NAMED}(?:{SIGNED}|{VALUE})|{BARE}"
+BARE = f"{KNOWN}|{MIXED}"
+CANDIDATE = f"{NAMED}(?:{QUOTED}|{PLAIN})|{BARE}"
 WORD_PATH = r"://|/[\w.-]+/|\.[a-z]{2,4}$|^[\w-]+(?:/[\w-]+)+"
+CODE = r"^[$%<{\[(]+\w|^\w+(?:\.[A-Za-z_]\w*)*[(\[]|^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$"
 OWN_WORD = r"[^\s\"'?&=,;(){}<>\[\]]*"
 NEIGHBOURS = 3
 NEAR_CHARS = 200
@@ -49,23 +64,27 @@ DICTIONARY = (
 ).split()
 
 FEATURES = (
-    "length", "transitions", "digits", "distinct", "dictionary", "in_path", "assigned", "credential_near", "harmless_near"
+    "length", "transitions", "digits", "distinct", "dictionary", "in_path", "assigned", "credential_near", "harmless_near",
+    "symbols", "known", "code",
 )
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(`key`, value, before, word, after) for every candidate; none for a null or empty text.
 
-    `before` reaches back to the candidate before it at most, so that each one is judged by its own name."""
+    `before` reaches back to the candidate before it at most, so that each one is judged by its own name.
+    Behind a credential's name, any value of four characters or more is a candidate, and so is every key in it."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     rows = rows.select("key", matches.alias("match"), F.split("text", CANDIDATE, -1).alias("left"))
     rows = rows.withColumn("right", F.slice("left", F.lit(2), F.size("match")))
     each = rows.select("key", F.inline(F.arrays_zip("match", "left", "right"))).where("match IS NOT NULL")
     name = F.regexp_extract("match", f"^{NAMED}", 0)
+    each = each.withColumn("whole", F.substr("match", F.length(name) + 1))
+    inner = F.regexp_extract_all("whole", F.lit(BARE), F.lit(0))
     each = each.select(
         "key",
-        F.substr("match", F.length(name) + 1).alias("value"),
+        F.explode(F.array_distinct(F.concat(F.array("whole"), inner))).alias("value"),
         F.concat(F.right("left", F.lit(NEAR_CHARS)), name).alias("left"),
         F.left("right", F.lit(NEAR_CHARS)).alias("right"),
     )
@@ -98,9 +117,12 @@ def with_features(found: DataFrame) -> DataFrame:
             "distinct": _share(F.size(F.array_distinct(F.split(F.lower("value"), "")))),
             "dictionary": 1 - _share(left),
             "in_path": F.col("word").rlike(WORD_PATH).cast("double"),
-            "assigned": F.col("before").rlike(r"[:=][\x20\"']*$").cast("double"),
+            "assigned": F.col("before").rlike(r"[:=][\x20\"'\\]*$").cast("double"),
             "credential_near": F.col("before").rlike(CREDENTIAL).cast("double"),
             "harmless_near": F.concat_ws(" ", "before", "after").rlike(HARMLESS).cast("double"),
+            "symbols": _share(F.length(F.regexp_replace("value", r"[\w\s]", ""))),
+            "known": F.col("value").rlike(f"^(?:{KNOWN})").cast("double"),
+            "code": F.col("value").rlike(CODE).cast("double"),
         }
     )
 
@@ -120,12 +142,23 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     value = F.when(F.pmod(F.xxhash64("id", F.lit(9)), F.lit(4)) == 0, F.upper(value)).otherwise(value)
     name = pick(2, [F.lit(n) for n in ("token", "api_key", "secret", "password", "AUTH_TOKEN", "aws_secret_access_key", "TOKEN")])
     signed = F.concat_ws(".", *(F.concat(F.lit(start), F.translate(packed(salt), "+/", "-_")) for start, salt in (("eyJ", "j"), ("eyJ", "k"), ("", "l"))))
+    # What people choose: a word with some letters replaced, and punctuation and digits, or random characters.
+    mark = lambda salt: pick(salt, [F.lit(c) for c in "!@#$%^*?-_"])
+    chosen = pick(17, [
+        F.concat(F.translate(word(40), "aeo", "@30"), mark(18), F.translate(word(41), "aos", "@0$"), F.pmod("id", F.lit(1000)).cast("string")),
+        F.concat(F.initcap(word(42)), F.pmod("id", F.lit(10000)).cast("string"), mark(19)),
+        F.concat(F.substring(packed("n"), 1, 5), mark(43), F.substring(packed("o"), 1, 4), mark(44), F.substring(packed("p"), 1, 3)),
+        F.concat(F.translate(word(45), "aeios", "@310$"), mark(46), F.translate(word(47), "aeios", "@310$")),
+    ])
     credential = pick(3, [
         F.concat(name, F.lit(' = "'), value, F.lit('"')),
         F.concat(name, F.lit("="), value),
         F.concat(F.lit('"'), name, F.lit('": "'), value, F.lit('",')),
         F.concat(name, F.lit(": "), value),
         F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(packed("i"), "+/", "")), 1, 16)),
+        F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(packed("m"), "+/0123456789", "")), 1, 16)),
+        F.concat(name, pick(15, [F.lit('="'), F.lit(': "'), F.lit('": "')]), chosen, F.lit('"')),
+        F.concat(name, pick(16, [F.lit("="), F.lit(": ")]), chosen),
         F.concat(pick(14, [F.lit(""), F.lit("Bearer "), F.concat(name, F.lit(": "))]), signed),
     ])
     compound = F.concat_ws("_", word(4), word(5), word(6), F.pmod("id", F.lit(100)).cast("string"), word(7))
@@ -138,6 +171,10 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         F.concat(F.lit("src/"), word(11), F.lit("/"), compound, F.lit(".py")),
         F.concat(name, F.lit(" = "), compound),
         F.concat(name, F.lit(' = "your_'), word(12), F.lit('_here_1234"')),
+        F.concat(name, pick(48, [F.lit(": "), F.lit(" = "), F.lit('": ')]), pick(49, [word(50), F.lit("null,"), F.lit("false,"), F.lit("string"), F.lit("required"), F.lit("None")])),
+        F.concat(name, F.lit(" = "), word(51), pick(52, [F.lit("."), F.lit("_"), F.lit("(")]), word(53), pick(54, [F.lit("()"), F.lit(""), F.lit(")")])),
+        F.concat(name, F.lit(": "), pick(55, [F.lit("${"), F.lit("{{"), F.lit("<")]), F.upper(word(56)), F.lit("_"), F.upper(word(57)), F.lit("}")),
+        F.concat(name, F.lit(': "'), F.initcap(word(58)), F.lit(" "), word(59), F.lit(" "), word(60), F.lit(" "), word(61), F.lit('"')),
         compound,
     ])
     label = F.pmod(F.xxhash64("id", F.lit(13)), F.lit(2)).cast("int")
