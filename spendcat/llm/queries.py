@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcat.llm import backoff, bpe, decontamination, pii, quality_rules, secrets, simhash, subwords
+from spendcat.llm import (
+    alignment, backoff, bpe, decontamination, passages, pii, quality_rules, resampling, secrets, simhash, subwords,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,8 +59,8 @@ def documents_by_learned_quality(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +99,25 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined("pii_spans").alias("spans"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in runs of 35 words that the corpus holds elsewhere too, with a
+    digest of the words that are left."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = passages.drop_repeated_passages(docs, window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how well the corpus supports their links."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_texts(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).drop("text")
+    digest = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
+    supported = alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("token_groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's, ranked among all."""
+    return resampling.draw_like_target(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), percent=25)
