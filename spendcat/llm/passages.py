@@ -114,8 +114,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, key: str = "doc_id
     def cut() -> Callable[[list], list[tuple]]:
         return lambda values: [without_windows(v["text"], v["places"], window) for v in values]
 
-    shared = _occurring_twice(_each(add_columns(texts, "text", found, at_cover).select(ROW, "place", "hash")))
-    near = texts.join(shared, ROW).select(ROW, F.struct("text", "places").alias("text"))
-    starts = _occurring_twice(_each(add_columns(near, "text", found, around_shared).select(ROW, "place", "hash")))
-    joined = docs.join(starts, ROW, "left").withColumn(ROW, F.struct(F.col(text).alias("text"), "places")).drop("places")
-    return add_columns(joined, ROW, "n_words bigint, n_removed bigint, kept_text string", cut).drop(ROW)
+    shared = _occurring_twice(_each(add_columns(texts, "text", found, at_cover, keep_source=False)))
+    # Both joins take whole rows, so that Spark shuffles the texts once and reads the result twice.
+    both = F.struct(F.col(text).alias("text"), "places")
+    near = docs.join(shared, ROW).withColumn("places", both)
+    starts = _occurring_twice(_each(add_columns(near, "places", found, around_shared, keep_source=False)))
+    joined = docs.join(starts, ROW, "left").withColumn("places", both).drop(ROW)
+    return add_columns(joined, "places", "n_words bigint, n_removed bigint, kept_text string", cut, keep_source=False)

@@ -89,12 +89,12 @@ def feature_buckets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]
 
 
 def with_buckets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds `n_words` and `buckets`, unsigned 16-bit little-endian integers."""
+    """Puts `n_words` and `buckets`, unsigned 16-bit little-endian integers, in the place of the text."""
 
     def make() -> Callable[[list], list[tuple]]:
         return lambda texts: [(n, buckets.tobytes()) for n, buckets in feature_buckets(texts)]
 
-    return add_columns(docs, text, "n_words bigint, buckets binary", make)
+    return add_columns(docs, text, "n_words bigint, buckets binary", make, keep_source=False)
 
 
 def bucket_counts(hashed: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def draw_like_target(
     spark = docs.sparkSession
     folder = work_dir(spark, "hashed_texts")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
-    with_buckets(rows).drop("text").write.parquet(folder)
+    with_buckets(rows).write.parquet(folder)
     hashed = spark.read.parquet(folder)
     gains = bucket_gains(bucket_counts(hashed), bucket_counts(with_buckets(target.select(F.col(text).alias("text")))))
 
@@ -149,7 +149,7 @@ def draw_like_target(
 
     digest = F.sha2(F.concat(F.lit(f"{NOISE_SEED}:"), F.coalesce(F.col("key").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    weighed = add_columns(hashed, "buckets", "n_features bigint, weight bigint", make)
+    weighed = add_columns(hashed, "buckets", "n_features bigint, weight bigint", make, keep_source=False)
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))
     scored = weighed.select("key", "tie", "n_features", "weight", score.alias("score"), (F.col("n_words") >= least_words).alias("able"))
     return _ranked(scored.checkpoint(), percent).withColumnRenamed("key", key)

@@ -12,16 +12,16 @@ ROWS = 256
 
 
 def add_columns(
-    docs: DataFrame, source: str, schema: str, make: Callable[[], Callable[[list], list[tuple]]]
+    docs: DataFrame, source: str, schema: str, make: Callable[[], Callable[[list], list[tuple]]], keep_source: bool = True
 ) -> DataFrame:
     """Adds the columns of `schema`, computed from the column `source`.
 
     `make` is called once per task and returns a function from a list of values to one tuple per value.
     Output leaves in slices of 256 rows, so a task holds few results at once. Existing columns of the
-    same names are replaced."""
+    same names are replaced. Without `keep_source` the source column goes."""
     added = StructType.fromDDL(schema)
     docs = docs.select(*(f"`{c}`" for c in docs.columns if c not in added.names or c == source))
-    kept = [c for c in docs.columns if c not in added.names]
+    kept = [c for c in docs.columns if c not in added.names and (keep_source or c != source)]
     out = StructType([docs.schema[c] for c in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
