@@ -9,10 +9,11 @@ windows around anchors that occur more than once are then extended to full lengt
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,15 +22,14 @@ from spendcat.llm.texts import add_columns
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every remainder modulo 21 is a difference of two of these
-ROW = "_row"
 
 
-def word_codes() -> Callable[[str | None], np.ndarray]:
+def word_codes() -> Callable[[str], np.ndarray]:
     """A function from a text to one 64-bit code per word; words end at ASCII white space only."""
     known: dict[bytes, int] = {}
 
-    def codes(text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
+    def codes(text: str) -> np.ndarray:
+        words = text.encode().split()
         if len(known) > 1_000_000:
             known.clear()
         for word in set(words).difference(known):
@@ -66,58 +66,73 @@ def extended(codes: np.ndarray, shared: list[int], window: int) -> tuple[np.ndar
     return starts, mixed(hashes[starts])
 
 
-def without_windows(text: str | None, starts: list[int] | None, window: int) -> tuple[int, int, str]:
-    """Words of a text, how many of them windows at `starts` cover, and the others joined by spaces."""
-    words = (text or "").encode().split()
+def without_windows(text: str, places: list[int] | None, copies: int, window: int) -> tuple[int, int, str]:
+    """Words of a text, how many of them windows at `places` cover, and the others joined by spaces. In a text that
+    occurs several times, every window is repeated."""
+    words = text.encode().split()
+    starts = range(len(words) - window + 1) if copies > 1 else places or []
     edges = np.zeros(len(words) + window + 1, np.int64)
-    places = np.unique(np.array(starts or [], np.int64))
-    edges[places] += 1
-    edges[places + window] -= 1
+    starts = np.unique(np.array(starts, np.int64))
+    edges[starts] += 1
+    edges[starts + window] -= 1
     covered = np.cumsum(edges)[: len(words)] > 0
     kept = [words[i] for i in np.flatnonzero(~covered)] if covered.any() else words
     return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
-def _occurring_twice(places: DataFrame) -> DataFrame:
-    """`_row` and the `places` of its hashes that occur anywhere else; `places` has _row, place and hash."""
-    repeated = places.groupBy("hash").count().where("count > 1").select("hash")
-    return places.join(repeated, "hash").groupBy(ROW).agg(F.collect_list("place").alias("places"))
+def _repeated(texts: DataFrame, window: int, find: Callable) -> DataFrame:
+    """(text_hash, places) of the places whose hash occurs anywhere else.
 
-
-def _each(rows: DataFrame) -> DataFrame:
-    return rows.select(ROW, F.inline(F.arrays_zip("place", "hash")))
-
-
-def drop_repeated_passages(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row, with `n_words`, `n_removed` and `kept_text`: its words without those covered by a run of
-    `window` words that starts anywhere else too, in the same text or in another.
-
-    All copies of a repeated run go, and runs are judged on the input, not on what is left. Words are separated
-    by ASCII white space and compared as they are. Null and empty texts have no words. Repeated rows count as
-    copies of each other, also with equal keys. Other columns stay; those with the names of new ones are
-    replaced. Windows are compared by 64-bit hashes."""
+    `find` gives places and hashes for the words of a text and for its `places`, if `texts` has that column. What
+    occurs twice among the texts that a task reads together is known to be repeated. Only the first of these
+    travels under its hash, for others to find, so no task gets all the places of a very frequent hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = word_codes()
+        for batch in batches:
+            values = zip(*(batch.column(c).to_pylist() for c in ("text", "places") if c in batch.schema.names), strict=True)
+            found = [find(codes(text), *places, window) for text, *places in values]
+            if not found:
+                continue
+            place, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+            owner = np.repeat(batch.column("text_hash").to_numpy(), [len(p) for p, _ in found])
+            _, first, at, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            known = count[at] > 1
+            own = mixed(owner.view(np.uint64) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            key = np.where(known & (first[at] != np.arange(len(at))), own, hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, owner, place.astype(np.int32), known)], names)
+
+    names = ["key", "text_hash", "place", "known"]
+    places = texts.mapInArrow(run, "key bigint, text_hash bigint, place int, known boolean")
+    places = places.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
+    return places.groupBy("text_hash").agg(F.collect_list("place").alias("places"))
+
+
+def cut_texts(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
+    """(text_hash, n_words, n_removed, kept_text) of every distinct text; `text_hash` is its `xxhash64`.
+
+    `kept_text` holds the words that no run of `window` words covers which starts anywhere else too, in the same
+    text, in another or in a copy. All copies of a repeated run go, and runs are judged on the input, not on what
+    is left. Words are separated by ASCII white space and compared as they are. Null and empty texts have no
+    words. Runs are compared by 64-bit hashes."""
     if window < PERIOD:
         raise ValueError(f"window must have at least {PERIOD} words")
-    added = ("n_words", "n_removed", "kept_text")
-    docs = docs.select(*(f"`{c}`" for c in docs.columns if c not in added)).withColumn(ROW, F.xxhash64(key, text))
-    texts = docs.select(ROW, F.col(text).alias("text"))
-    found = "place array<int>, hash array<bigint>"
+    whole = F.coalesce(F.col(text), F.lit(""))
+    texts = docs.groupBy(F.xxhash64(whole).alias("text_hash")).agg(F.first(whole).alias("text"), F.count("*").alias("copies"))
+    # Every step reads the same columns of `texts`, so Spark shuffles the texts once and reads the result again.
+    near = texts.join(_repeated(texts, window, anchors), "text_hash")
+    starts = _repeated(near, window, extended)
+    joined = texts.join(starts, "text_hash", "left").select("text_hash", F.struct("text", "places", "copies").alias("text"))
 
-    def at_cover() -> Callable[[list], list[tuple]]:
-        codes = word_codes()
-        return lambda values: [anchors(codes(t), window) for t in values]
+    def cut() -> Callable[[list], list[tuple]]:
+        return lambda values: [without_windows(**v, window=window) for v in values]
 
-    def around_shared() -> Callable[[list], list[tuple]]:
-        codes = word_codes()
-        return lambda values: [extended(codes(v["text"]), v["places"], window) for v in values]
+    added = "n_words bigint, n_removed bigint, kept_text string"
+    return add_columns(joined.withColumnRenamed("text", "_"), "_", added, cut, keep_source=False)
 
-    def cut() -> Callable[[list], list[tuple]]:
-        return lambda values: [without_windows(v["text"], v["places"], window) for v in values]
-
-    shared = _occurring_twice(_each(add_columns(texts, "text", found, at_cover, keep_source=False)))
-    # Both joins take whole rows, so that Spark shuffles the texts once and reads the result twice.
-    both = F.struct(F.col(text).alias("text"), "places")
-    near = docs.join(shared, ROW).withColumn("places", both)
-    starts = _occurring_twice(_each(add_columns(near, "places", found, around_shared, keep_source=False)))
-    joined = docs.join(starts, ROW, "left").withColumn("places", both).drop(ROW)
-    return add_columns(joined, "places", "n_words bigint, n_removed bigint, kept_text string", cut, keep_source=False)
+
+def drop_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
+    """Every row with `n_words`, `n_removed` and `kept_text`, as described for `cut_texts`. Other columns stay; those
+    with the names of new ones are replaced. Repeated rows count as copies of each other."""
+    cut = cut_texts(docs, window, text)
+    docs = docs.select(*(f"`{c}`" for c in docs.columns if c not in cut.columns))
+    return docs.withColumn("text_hash", F.xxhash64(F.coalesce(F.col(text), F.lit("")))).join(cut, "text_hash").drop("text_hash")

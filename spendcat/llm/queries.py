@@ -104,9 +104,10 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document stand in runs of 35 words that the corpus holds elsewhere too, with a
     digest of the words that are left."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    cut = passages.drop_repeated_passages(docs, window=35)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = passages.cut_texts(docs, window=35)
+    digests = cut.select("text_hash", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(digests, "text_hash").drop("text_hash")
 
 
 def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
