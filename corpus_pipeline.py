@@ -17,9 +17,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the first row of each group of near copies.
+
+    Rows are told apart by their place in the files, as different texts can share a doc_id. `docs` must
+    therefore come straight from files, which return the same places on every read."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(numbered, key="_row", shingle_words=4, radius=4)
+    return numbered.join(groups.where("_row != component_id").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
