@@ -1,61 +1,69 @@
-"""Change-feed jobs: merged archive state, incremental categorization, category diff.
-
-Incremental runs keep two tables under one folder: ``state`` (the newest
-archive row per key, tombstones included) and ``categorized``. Both start
-with the whole archive as version 0, and each batch adds only the rows of
-the keys that it changes; reading takes the newest rows of every key. Every
-attempt at a batch writes to folders of its own, and a line in ``commits``,
-written last, makes them count. After a stop in the middle of a batch, its
-rows are therefore ignored and the batch runs again.
+"""Change-feed jobs: the current archive, its categorization kept up to date, and what changed.
+
+Changes arrive in dated deliveries. The tables remember the last delivery
+applied, so a job that runs again, after a stop or with more changes,
+continues behind it. Of the changes to one transaction the one with the
+greatest sequence number counts, whichever delivery brought it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcat.operators.catalog import DEFAULT_RULES
-from spendcat.operators.deltas import (
-    STATE_COLUMNS,
-    apply_changes,
-    effective_changes,
-    initial_state,
-    live_rows,
-    merged_archive,
-    state_rows,
-)
+from spendcat.operators.deltas import DELETED, STATE_COLUMNS, initial_state, latest_changes, live_rows, merged_archive, state_rows
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
-from spendcat.schema import DELTA_FILE_DATE, KEY, L1, L2, L3
-from spendcat.sources.sinks import write_table
+from spendcat.schema import CHANGE_SEQ, DELTA_FILE_DATE, KEY, L1, L2, L3
+from spendcat.sources.keyed import RANGE, VERSION, KeyedTable
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table, work_dir
 
-VERSION = "version"
-ATTEMPT = "attempt"
 
+class CurrentArchive:
+    """The newest version of every transaction, in a table that changes are applied to.
+
+    The table's version is the date of the last delivery applied, in days
+    since 1970; it is 0 for the archive alone. Deleted transactions stay as
+    marked rows, as a delivery can bring changes older than the delete.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, KEY)
+
+    def start(self, archive: DataFrame) -> None:
+        """Fill the table from the archive, unless it has been filled before."""
+        self.table.replace(initial_state(archive), 0)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Apply those deliveries that came after the last one applied."""
+        delivery = F.unix_date(DELTA_FILE_DATE)
+        new = changes.filter(delivery > self.table.version())
+        last = new.agg(F.max(delivery)).first()[0]
+        if last is None:
+            return
+        latest = latest_changes(new)
+        known = self.table.sharing_keys(latest).select(KEY, F.col(CHANGE_SEQ).alias("_known"))
+        newer = F.col("_known").isNull() | (F.col(CHANGE_SEQ) > F.col("_known"))
+        self.table.replace(state_rows(latest.join(known, KEY, "left").filter(newer)), last)
 
-def merge_archive_deltas(archive: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Final state after applying every change: the newest row per key, with deletes."""
-    return apply_changes(initial_state(archive), deltas)
+    def read(self) -> DataFrame:
+        """One typed row per transaction that is not deleted, with the sequence number of its change."""
+        return merged_archive(self.table.read())
 
 
 def merge_archive_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current archive after the change feed, written as a table and read back."""
-    out = work_dir(spark, "merge_archive_deltas")
-    state = merge_archive_deltas(read_table(spark, tables_dir, ARCHIVE), read_table(spark, tables_dir, DELTAS))
-    write_table(state, out)
-    return merged_archive(spark.read.parquet(out))
+    """Current archive after the change feed."""
+    current = CurrentArchive(spark, work_dir(spark, "merge_archive_deltas"))
+    current.start(read_table(spark, tables_dir, ARCHIVE))
+    current.apply(read_table(spark, tables_dir, DELTAS))
+    return current.read()
 
 
 class IncrementalCategorizer:
-    """Keeps a categorized table current as change batches arrive.
-
-    Only the keys a batch changes are recategorized and written.
-    """
+    """Keeps a categorized table current as changes arrive; only changed transactions are categorized again."""
 
     def __init__(
         self,
@@ -65,94 +73,51 @@ class IncrementalCategorizer:
         taxonomy: DataFrame,
         rules: Sequence[Rule] = DEFAULT_RULES,
     ):
-        self.spark = spark
-        self.root = root
-        self.inventory = inventory
-        self.taxonomy = taxonomy
-        self.rules = rules
-
-    def _commits(self) -> dict[str, int]:
-        """Version by committed attempt: one entry per batch."""
-        try:
-            return {r[ATTEMPT]: r[VERSION] for r in self.spark.read.parquet(f"{self.root}/commits").collect()}
-        except AnalysisException:
-            return {}
-
-    def version(self) -> int | None:
-        """The newest committed version, or None when there is none yet."""
-        return max(self._commits().values(), default=None)
-
-    def _committed(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.root}/{name}")
-        return rows.filter(F.col(ATTEMPT).isin(list(self._commits()))).drop(ATTEMPT)
-
-    def _newest(self, name: str) -> DataFrame:
-        """Rows of each key from the last batch that changed it; rows without a key stay."""
-        rows = self._committed(name)
-        changed = self._committed("state").filter(F.col(VERSION) > 0).groupBy(KEY).agg(F.max(VERSION).alias("_last"))
-        kept = rows.join(changed, KEY, "left").filter(F.col("_last").isNull() | (F.col(VERSION) >= F.col("_last")))
-        return kept.select(*[c for c in rows.columns if c != VERSION])
-
-    def _write(self, state: DataFrame, version: int) -> None:
-        """Write state rows and their categorization, then commit both."""
-        attempt = uuid.uuid4().hex
-        path = {name: f"{self.root}/{name}/{ATTEMPT}={attempt}" for name in ("state", "categorized")}
-        write_table(state.withColumn(VERSION, F.lit(version)), path["state"])
-        live = live_rows(self.spark.read.parquet(path["state"])).select(*STATE_COLUMNS)
-        categorized = categorize_spend(live, self.inventory, self.taxonomy, self.rules)
-        write_table(categorized.withColumn(VERSION, F.lit(version)), path["categorized"])
-        commit = self.spark.range(1).select(F.lit(attempt).alias(ATTEMPT), F.lit(version).alias(VERSION))
-        write_table(commit.coalesce(1), f"{self.root}/commits", mode="append")
-
-    def start(self, archive: DataFrame) -> int:
-        """Create version 0 from the archive unless a committed version exists."""
-        current = self.version()
-        if current is not None:
-            return current
-        self._write(initial_state(archive), 0)
-        return 0
-
-    def apply(self, changes: DataFrame, version: int) -> None:
-        """Apply one batch as ``version``; does nothing if that version is already committed."""
-        current = self.version()
-        if current is None:
-            raise RuntimeError("start() must run before the first batch")
-        if version > current:
-            self._write(state_rows(effective_changes(self._committed("state"), changes)), version)
+        self.archive = CurrentArchive(spark, f"{root}/archive")
+        self.table = KeyedTable(spark, f"{root}/categorized", KEY)
+        self.lookups = inventory, taxonomy, rules
+
+    def start(self, archive: DataFrame) -> None:
+        """Categorize the whole archive, unless that has been done before."""
+        self.archive.start(archive)
+        self._catch_up()
+
+    def apply(self, changes: DataFrame) -> None:
+        """Apply new changes and categorize the transactions they change."""
+        self.archive.apply(changes)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Categorize what the archive has changed since; that includes changes from before a stop."""
+        rows, done = self.archive.table.read(), self.table.version()
+        if done is not None:
+            rows = rows.filter(F.col(VERSION) > done)
+        live = categorize_spend(live_rows(rows).select(*STATE_COLUMNS), *self.lookups).withColumn(DELETED, F.lit(False))
+        if done is not None:
+            # One marked row for each changed key takes the old rows' place even if nothing is left to categorize.
+            live = live.unionByName(rows.select(KEY, F.lit(True).alias(DELETED)), allowMissingColumns=True)
+        self.table.replace(live, self.archive.table.version())
 
     def current(self) -> DataFrame:
-        """The categorized table as of the newest committed batch."""
-        return self._newest("categorized")
-
-    def merged(self) -> DataFrame:
-        """The merged archive (newest version per key, deletes applied) as of the newest batch.
+        """The categorized table after the last change applied."""
+        return live_rows(self.table.read()).drop(VERSION, RANGE)
 
-        This is the resumable form of :func:`merge_archive_deltas`: a restart
-        continues after the last committed batch.
-        """
-        return merged_archive(self._newest("state"))
 
-
-def change_batches(deltas: DataFrame) -> list[tuple[int, DataFrame]]:
-    """One batch per change file (``delta_file_date``), in file order.
-
-    Only the handful of distinct file dates reaches the driver; the rows
-    stay in Spark.
-    """
+def change_batches(deltas: DataFrame) -> list[DataFrame]:
+    """One batch per delivery of changes, in order; only the few delivery dates reach the driver."""
     dates = [r[0] for r in deltas.select(DELTA_FILE_DATE).distinct().orderBy(DELTA_FILE_DATE).collect()]
-    return [(i + 1, deltas.filter(F.col(DELTA_FILE_DATE) == d)) for i, d in enumerate(dates)]
+    return [deltas.filter(F.col(DELTA_FILE_DATE) == d) for d in dates]
 
 
 def categorize_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categorized archive kept current file by file through the change feed."""
-    archive, deltas = read_table(spark, tables_dir, ARCHIVE), read_table(spark, tables_dir, DELTAS)
+    """Categorized archive kept current delivery by delivery through the change feed."""
     runner = IncrementalCategorizer(
         spark, work_dir(spark, "categorize_incremental"),
         read_table(spark, tables_dir, INVENTORY), read_table(spark, tables_dir, TAXONOMY),
     )
-    runner.start(archive)
-    for version, batch in change_batches(deltas):
-        runner.apply(batch, version)
+    runner.start(read_table(spark, tables_dir, ARCHIVE))
+    for batch in change_batches(read_table(spark, tables_dir, DELTAS)):
+        runner.apply(batch)
     return runner.current()
 
 

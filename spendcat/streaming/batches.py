@@ -26,14 +26,9 @@ def read_batches(spark: SparkSession, table_root: str, schema: StructType | None
         return spark.createDataFrame([], schema.add(BATCH, "int"))
 
 
-def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files in ``landing_dir`` (any depth), oldest first, a few per trigger."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+def file_stream(spark: SparkSession, landing_dir: str, schema: StructType) -> DataFrame:
+    """New Parquet files in ``landing_dir``, at any depth. A delivery can consist of any number of files."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -45,7 +40,3 @@ def run_available(query: StreamingQuery) -> None:
 
 def drop_batch(df: DataFrame) -> DataFrame:
     return df.drop(BATCH) if BATCH in df.columns else df
-
-
-def max_batch(df: DataFrame):
-    return df.agg(F.max(BATCH)).first()[0]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,8 +15,21 @@ from spendcat.operators.catalog import DEFAULT_RULES
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
 from spendcat.plans.ingest import archive_quarantine, typed_archive
-from spendcat.schema import AMOUNT, CHANGE_KIND, CHANGE_SEQ, EXCLUDED, KEY, L1, L3, LAST_MODIFIED
-from spendcat.streaming.batches import file_stream, read_batches, write_batch
+from spendcat.schema import AMOUNT, CHANGE_KIND, CHANGE_SEQ, DELTA_FILE_DATE, EXCLUDED, KEY, L1, L3, LAST_MODIFIED
+from spendcat.sources.keyed import KeyedTable
+from spendcat.streaming.batches import BATCH, file_stream, write_batch
+
+
+N_CHANGES = "n_changes"
+OPEN_DAYS = f"day date, {L1} string, n_rows bigint, total_obligation double, greatest_stamp timestamp"
+
+
+def _each_batch(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str
+) -> StreamingQuery:
+    """Start a query that passes what has arrived to ``process`` and then ends."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    return writer.trigger(availableNow=True).start()
 
 
 def not_delete() -> F.Column:
@@ -51,107 +64,98 @@ def start_categorize_deltas(
     )
 
 
-def start_latest_by_key(
-    spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str
-) -> StreamingQuery:
-    """Keep the newest change per key and the number of changes seen, in Spark's state store.
+class LatestByKey:
+    """The newest change of each transaction key and the number of its changes, in a table updated by each batch.
 
-    Each batch appends the keys it updated; :func:`latest_by_key` resolves
-    the newest entry per key, so no batch rewrites the whole table.
+    The table holds one row per key. It remembers the last batch it took in,
+    so a batch that Spark repeats after a stop is not counted twice. Table
+    and checkpoint belong together: start neither without the other.
     """
-    changes = file_stream(spark, landing_dir, schema).filter(F.col(KEY).isNotNull())
-    cols = [CHANGE_SEQ, CHANGE_KIND, LAST_MODIFIED, AMOUNT]
-    latest = changes.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(CHANGE_SEQ)).alias("_c"),
-        F.count(F.lit(1)).alias("n_changes"),
-    )
-    flat = latest.select(
-        KEY,
-        F.col("_c")[CHANGE_SEQ].alias(CHANGE_SEQ),
-        F.col("_c")[CHANGE_KIND].alias(CHANGE_KIND),
-        F.coalesce(F.col("_c")[CHANGE_KIND] == "D", F.lit(False)).alias("is_deleted"),
-        F.col("_c")[LAST_MODIFIED].alias(LAST_MODIFIED),
-        parse_amount(F.col("_c")[AMOUNT]).alias(AMOUNT),
-        "n_changes",
-    )
-    return (
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
 
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.table = KeyedTable(spark, table_dir, KEY)
 
-def latest_by_key(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current keyed table: per key, the entry with the greatest ``change_seq``."""
-    entries = read_batches(spark, out_dir)
-    cols = [c for c in entries.columns if c not in (KEY, "batch")]
-    newest = entries.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(CHANGE_SEQ), F.col("n_changes"))).alias("_r")
-    )
-    return newest.select(KEY, *[F.col("_r")[c].alias(c) for c in cols])
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        cols = [CHANGE_SEQ, CHANGE_KIND, LAST_MODIFIED, AMOUNT]
+        new = batch.filter(F.col(KEY).isNotNull()).select(KEY, *cols, F.lit(1).cast("bigint").alias(N_CHANGES))
+        if self.table.version() is not None:
+            new = new.unionByName(self.table.sharing_keys(new).select(*new.columns))
+        latest = new.groupBy(KEY).agg(
+            F.max_by(F.struct(*cols), CHANGE_SEQ).alias("_latest"), F.sum(N_CHANGES).alias(N_CHANGES)
+        )
+        self.table.replace(latest.select(KEY, "_latest.*", N_CHANGES), batch_id)
+
+    def start(self, spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str) -> StreamingQuery:
+        return _each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(
+            KEY, CHANGE_SEQ, CHANGE_KIND, F.coalesce(F.col(CHANGE_KIND) == "D", F.lit(False)).alias("is_deleted"),
+            LAST_MODIFIED, parse_amount(AMOUNT).alias(AMOUNT), N_CHANGES,
+        )
 
 
 class DailySpendByLevel1:
-    """Daily categorized spend per level 1, dropping changes that arrive too late.
+    """Daily categorized spend per level 1; each day is written once, when no more changes to it are accepted.
 
-    A change is late when its ``last_modified_date`` is more than
-    ``allowance_days`` before the greatest one seen in earlier files. Each
-    batch appends its partial sums and the greatest stamp it saw; the
-    result is the sum over batches, so batches can be replayed safely.
+    A change is late, and dropped, when its ``last_modified_date`` is more
+    than ``allowance_days`` before the greatest one in earlier deliveries. A
+    delivery must reach the landing folder as a whole. Days that may still
+    change are carried from batch to batch in two folders that take turns,
+    so a batch can be repeated and the state holds open days only.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, inventory: DataFrame, taxonomy: DataFrame,
                  allowance_days: int = 30):
         self.spark = spark
-        self.partials = f"{out_dir}/partials"
-        self.marks = f"{out_dir}/marks"
-        self.inventory = inventory
-        self.taxonomy = taxonomy
-        self.allowance_days = allowance_days
-
-    def _previous_max(self, batch_id: int):
-        """Scalar subquery: the greatest stamp seen in batches before ``batch_id`` (None before any)."""
-        try:
-            marks = self.spark.read.parquet(self.marks)
-        except AnalysisException:
-            return None
-        return marks.filter(F.col("batch") < batch_id).agg(F.max("max_stamp")).scalar()
+        self.closed, self.state = f"{out_dir}/closed", f"{out_dir}/state"
+        self.lookups = inventory, taxonomy
+        self.allowance = F.expr(f"INTERVAL {allowance_days} DAYS")
+
+    def _open(self, batch_id: int) -> DataFrame:
+        """Open days after a batch, and a row without a day that holds the greatest stamp so far."""
+        return self.spark.read.schema(OPEN_DAYS).parquet(f"{self.state}/{batch_id % 2}")
+
+    def _in_time(self, batch: DataFrame, greatest: dt.datetime | None) -> DataFrame:
+        """Drops late changes; ``greatest`` is the greatest stamp before the batch, which may hold several deliveries."""
+        stamps = batch.groupBy(DELTA_FILE_DATE).agg(F.max(LAST_MODIFIED).alias("_stamp"))
+        earlier = Window.orderBy(DELTA_FILE_DATE).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.greatest(F.max("_stamp").over(earlier), F.lit(greatest).cast("timestamp"))
+        limits = stamps.select(DELTA_FILE_DATE, (before - self.allowance).alias("_limit"))
+        in_time = F.col("_limit").isNull() | (F.col(LAST_MODIFIED) >= F.col("_limit"))
+        return batch.join(limits, DELTA_FILE_DATE).filter(in_time & not_delete()).select(*batch.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(not_delete() & F.col(LAST_MODIFIED).isNotNull())
-        previous = self._previous_max(batch_id)
-        if previous is not None:
-            cutoff = previous - F.expr(f"INTERVAL {self.allowance_days} DAYS")
-            rows = rows.filter(previous.isNull() | (F.col(LAST_MODIFIED) >= cutoff))
-        categorized = categorize_spend(rows, self.inventory, self.taxonomy, carry=[LAST_MODIFIED])
-        partial = categorized.groupBy(utc_date(LAST_MODIFIED).alias("day"), L1).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum(AMOUNT).alias("total_obligation")
+        before = self._open(batch_id - 1) if batch_id else self.spark.createDataFrame([], OPEN_DAYS)
+        greatest = before.agg(F.max("greatest_stamp")).first()[0]
+        rows = self._in_time(batch.filter(F.col(LAST_MODIFIED).isNotNull()), greatest)
+        categorized = categorize_spend(rows, *self.lookups, carry=[LAST_MODIFIED])
+        counted = categorized.select(
+            utc_date(LAST_MODIFIED).alias("day"), L1, F.lit(1).cast("bigint").alias("n_rows"), F.col(AMOUNT).alias("total_obligation")
         )
-        write_batch(partial, self.partials, batch_id)
-        write_batch(batch.agg(F.max(LAST_MODIFIED).alias("max_stamp")), self.marks, batch_id)
-
-    def start(self, spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str) -> StreamingQuery:
-        return (
-            file_stream(spark, landing_dir, schema)
-            .writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(self.process)
-            .trigger(availableNow=True)
-            .start()
+        days = counted.unionByName(before.filter("day IS NOT NULL").drop("greatest_stamp")).groupBy("day", L1).agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("total_obligation").alias("total_obligation")
         )
+        stamp = max(filter(None, [greatest, batch.agg(F.max(LAST_MODIFIED)).first()[0]]), default=None)
+        stamp = F.lit(stamp).cast("timestamp")
+        days = days.withColumn("_closed", F.coalesce(F.col("day") < utc_date(stamp - self.allowance), F.lit(False))).checkpoint()
+        write_batch(days.filter("_closed").drop("_closed"), self.closed, batch_id)
+        seen = self.spark.range(1).select(stamp.alias("greatest_stamp"))
+        still_open = days.filter("NOT _closed").drop("_closed").unionByName(seen, allowMissingColumns=True)
+        still_open.write.mode("overwrite").parquet(f"{self.state}/{batch_id % 2}")
 
-    def result(self) -> DataFrame:
-        partials = self.spark.read.parquet(self.partials)
-        return partials.groupBy("day", L1).agg(
-            F.sum("n_rows").cast("long").alias("n_rows"), F.sum("total_obligation").alias("total_obligation")
-        )
+    def start(self, spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str) -> StreamingQuery:
+        return _each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
 
     def closed_days(self) -> DataFrame:
-        """Days whose window the allowance has closed: they can no longer change."""
-        latest = self.spark.read.parquet(self.marks).agg(F.max("max_stamp")).scalar()
-        horizon = utc_date(latest - F.expr(f"INTERVAL {self.allowance_days} DAYS"))
-        return self.result().filter(F.col("day") < horizon)
+        """Days that can no longer change, each written by the batch that closed it."""
+        return self.spark.read.parquet(self.closed)
+
+    def result(self) -> DataFrame:
+        """Closed days, and those still open after the last batch as they stand."""
+        last = self.closed_days().agg(F.max(BATCH)).first()[0]
+        still_open = self._open(last).filter("day IS NOT NULL")
+        return self.closed_days().drop(BATCH).unionByName(still_open.drop("greatest_stamp"))
 
 
 def excluded_keys(categorized_archive: DataFrame) -> DataFrame:
@@ -178,13 +182,7 @@ def start_exclusion_alerts(
         alerts = fresh.groupBy(CHANGE_SEQ, KEY).agg(F.min(L3).alias(L3))
         write_batch(alerts, out_dir, batch_id)
 
-    return (
-        file_stream(spark, landing_dir, schema)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)
 
 
 def start_archive_ingest(
@@ -197,12 +195,4 @@ def start_archive_ingest(
         write_batch(typed_archive(batch), typed_dir, batch_id)
         write_batch(archive_quarantine(batch), quarantine_dir, batch_id)
 
-    return (
-        file_stream(spark, landing_dir, schema)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
+    return _each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)

@@ -1,7 +1,6 @@
 """Change feed: idempotent application, batches equal one pass, resume after a stop."""
 
 import os
-import tempfile
 
 import pytest
 from compare import assert_same, canon_rows
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spendcat.operators.deltas import apply_changes, initial_state, merged_archive
 from spendcat.plans import deltas, deltas_sql
-from spendcat.plans.deltas import IncrementalCategorizer, change_batches
-from spendcat.sources.sinks import write_table
+from spendcat.plans.deltas import CurrentArchive, IncrementalCategorizer, change_batches
+from spendcat.sources.keyed import KeyedTable
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table
 
 
@@ -31,7 +30,7 @@ def test_batches_equal_one_pass(inputs):
     tables, _ = inputs
     one = merged_archive(apply_changes(initial_state(tables[ARCHIVE]), tables[DELTAS]))
     state = initial_state(tables[ARCHIVE])
-    for _, batch in change_batches(tables[DELTAS]):
+    for batch in change_batches(tables[DELTAS]):
         state = apply_changes(state, batch)
     assert canon_rows(one.collect()) == canon_rows(merged_archive(state).collect())
 
@@ -41,52 +40,68 @@ def test_merge_matches_reference_sql(spark, inputs):
     assert_same(deltas.merge_archive_deltas_job(spark, d), d, deltas_sql.MERGED_ARCHIVE_SQL)
 
 
-def test_incremental_resumes_and_matches_one_batch(spark, inputs):
+def test_merging_continues_after_the_last_change_applied(spark, inputs, scratch_dir, monkeypatch):
     tables, d = inputs
-    root = tempfile.mkdtemp(prefix="spendcat-incremental-")
     batches = change_batches(tables[DELTAS])
-    first = IncrementalCategorizer(spark, root, tables[INVENTORY], tables[TAXONOMY])
+    first = CurrentArchive(spark, scratch_dir)
     first.start(tables[ARCHIVE])
-    for version, batch in batches[:3]:
-        first.apply(batch, version)
-    # A new runner over the same folder, as after a stop, continues after the last committed batch.
-    second = IncrementalCategorizer(spark, root, tables[INVENTORY], tables[TAXONOMY])
-    assert second.start(tables[ARCHIVE]) == 3
-    for version, batch in batches:
-        second.apply(batch, version)
-    # Re-applying a committed batch as a new version changes nothing.
-    second.apply(batches[-1][1], len(batches) + 1)
+    first.apply(batches[0])
+    before, applied = canon_rows(first.read().collect()), first.table.version()
+
+    # A stop before the new rows are complete leaves the table as it was.
+    monkeypatch.setattr(KeyedTable, "_ranges_of", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        first.apply(batches[1])
+    monkeypatch.undo()
+    assert canon_rows(CurrentArchive(spark, scratch_dir).read().collect()) == before
+
+    # After a stop before they take their place, opening the table finishes the batch.
+    monkeypatch.setattr(KeyedTable, "_take_over", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        first.apply(batches[1])
+    monkeypatch.undo()
+    second = CurrentArchive(spark, scratch_dir)
+    assert second.table.version() > applied
+
+    second.start(tables[ARCHIVE])
+    second.apply(tables[DELTAS])
+    assert_same(second.read(), d, deltas_sql.MERGED_ARCHIVE_SQL)
+    second.apply(tables[DELTAS])
+    assert_same(second.read(), d, deltas_sql.MERGED_ARCHIVE_SQL)
+    assert second.table.read().groupBy("contract_transaction_unique_key").count().filter("count > 1").count() == 0
+
+
+def test_a_batch_rewrites_only_the_ranges_it_touches(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir, "id", ranges=8)
+    table.replace(spark.range(100).withColumn("value", F.lit("old")), 0)
+    files = lambda: {r[0] for r in table.read().select(F.input_file_name()).distinct().collect()}
+    before = files()
+    table.replace(spark.createDataFrame([(7, "new"), (7, "twice"), (500, "added")], "id long, value string"), 1)
+    assert len(before & files()) >= 6
+    got = sorted((r.id, r.value) for r in table.read().collect())
+    assert got == sorted([(i, "old") for i in range(100) if i != 7] + [(7, "new"), (7, "twice"), (500, "added")])
+
+
+def test_incremental_resumes_and_matches_one_batch(spark, inputs, scratch_dir):
+    tables, d = inputs
+    batches = change_batches(tables[DELTAS])
+    first = IncrementalCategorizer(spark, f"{scratch_dir}/a", tables[INVENTORY], tables[TAXONOMY])
+    first.start(tables[ARCHIVE])
+    first.apply(batches[0])
+    first.archive.apply(batches[1])  # as after a stop before the changed rows are categorized
+    second = IncrementalCategorizer(spark, f"{scratch_dir}/a", tables[INVENTORY], tables[TAXONOMY])
+    second.start(tables[ARCHIVE])
+    assert second.table.version() == second.archive.table.version() > 0
+    for batch in batches:
+        second.apply(batch)
     assert_same(second.current(), d, deltas_sql.CATEGORIZED_INCREMENTAL_SQL)
-    assert_same(second.merged(), d, deltas_sql.MERGED_ARCHIVE_SQL)
 
-    single_root = tempfile.mkdtemp(prefix="spendcat-incremental-")
-    single = IncrementalCategorizer(spark, single_root, tables[INVENTORY], tables[TAXONOMY])
+    single = IncrementalCategorizer(spark, f"{scratch_dir}/b", tables[INVENTORY], tables[TAXONOMY])
     single.start(tables[ARCHIVE])
-    single.apply(tables[DELTAS], 1)
+    single.apply(tables[DELTAS])
     assert canon_rows(single.current().collect()) == canon_rows(second.current().collect())
 
 
-def test_stop_before_commit_is_repeated(spark, inputs, monkeypatch):
-    tables, _ = inputs
-    runner = IncrementalCategorizer(spark, tempfile.mkdtemp(prefix="spendcat-incremental-"), tables[INVENTORY], tables[TAXONOMY])
-    runner.start(tables[ARCHIVE])
-    before, batch = canon_rows(runner.current().collect()), change_batches(tables[DELTAS])[0][1]
-
-    def stops_at_commit(df, path, **options):
-        if path.endswith("commits"):
-            raise RuntimeError("stopped")
-        write_table(df, path, **options)
-
-    monkeypatch.setattr(deltas, "write_table", stops_at_commit)
-    with pytest.raises(RuntimeError, match="stopped"):
-        runner.apply(batch, 1)
-    assert runner.version() == 0 and canon_rows(runner.current().collect()) == before
-    monkeypatch.undo()
-    runner.apply(batch, 1)
-    added = spark.read.parquet(f"{runner.root}/state").filter("version = 1").groupBy("attempt").count().collect()
-    assert runner.version() == 1 and len(added) == 2 and all(r["count"] <= batch.count() for r in added)
-
-
 def test_diff_statuses(spark, inputs):
     _, d = inputs
     diff = deltas.categorization_diff_after_deltas_job(spark, d)
