@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcat.operators.rules import Rule, blank_excluded_level2, rule_matches
+from spendcat.operators.rules import Rule, blank_excluded_level2, matched_rule_ids, relabelled, rule_matches
 from spendcat.schema import KEY, RULE_ID
 
 
@@ -37,22 +37,20 @@ def categorize_by_key_replacement(enriched: DataFrame, rules: Sequence[Rule]) ->
 
     Folding :func:`upsert_by_key` over the rules' match sets leaves, for each
     non-null key some rule matched, exactly the relabelled matches of the
-    highest such rule; keys no rule matched keep their rows; null-key
-    matches are never removed, so they are all added. That closed form
-    needs one aggregation and two joins instead of fifteen rounds of
-    anti-join and union.
+    highest such rule; keys no rule matched keep their rows. A null key
+    removes nothing, so such a row stays and is added once more by every rule
+    that matches it. Each row carries its matching rules, one aggregation
+    finds the highest of each key, and one join brings it back.
     """
-    matches = rule_matches(enriched, rules)
-    last_rule = (
-        matches.filter(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.max(RULE_ID).alias("_last_rule"))
+    rows = enriched.withColumn("_matched", matched_rule_ids(rules))
+    last_rule = rows.filter(F.col(KEY).isNotNull() & (F.size("_matched") > 0)).groupBy(KEY)
+    last_rule = last_rule.agg(F.max(F.array_max("_matched")).alias("_last"))
+    joined = rows.join(last_rule, KEY, "left")
+    as_it_is = F.array(F.lit(None).cast("string"))
+    takes = (
+        F.when(F.col(KEY).isNull(), F.concat(as_it_is, "_matched"))
+        .when(F.col("_last").isNull(), as_it_is)
+        .otherwise(F.filter("_matched", lambda r: r == F.col("_last")))
     )
-    untouched = enriched.join(last_rule.select(KEY), on=KEY, how="left_anti").select(*enriched.columns)
-    winners = (
-        matches.join(last_rule, on=KEY, how="inner")
-        .filter(F.col(RULE_ID) == F.col("_last_rule"))
-        .select(*enriched.columns)
-    )
-    null_key_matches = matches.filter(F.col(KEY).isNull()).select(*enriched.columns)
-    return blank_excluded_level2(untouched.unionByName(winners).unionByName(null_key_matches))
+    taken = joined.withColumn(RULE_ID, F.explode(takes))
+    return blank_excluded_level2(relabelled(taken, rules).select(*enriched.columns))

@@ -223,8 +223,12 @@ def rule_matches(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     exploded = enriched.withColumn("_matched", matched_rule_ids(rules)).filter(F.size("_matched") > 0)
     exploded = exploded.withColumn(RULE_ID, F.explode("_matched")).drop("_matched")
-    levels = {lvl: _level_after(rules, lvl, F.col(RULE_ID)) for lvl in (L1, L2, L3)}
-    return exploded.withColumns(levels).select(*enriched.columns, RULE_ID)
+    return relabelled(exploded, rules).select(*enriched.columns, RULE_ID)
+
+
+def relabelled(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Gives each row the levels of the one rule that its ``rule_id`` names; a null id changes nothing."""
+    return rows.withColumns({lvl: _level_after(rules, lvl, F.col(RULE_ID)) for lvl in (L1, L2, L3)})
 
 
 def rule_audit(enriched: DataFrame, rules: Sequence[Rule]) -> DataFrame:

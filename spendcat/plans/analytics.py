@@ -18,7 +18,7 @@ from spendcat.operators.prepare import valid_transactions
 from spendcat.operators.quality import latest_versions
 from spendcat.plans.categorize import categorize_spend
 from spendcat.plans.core import categorized_table, load_inputs
-from spendcat.schema import AMOUNT, AWARD, L1, L2, PARENT, VENDOR
+from spendcat.schema import AMOUNT, AWARD, DESCRIPTION, KEY, L1, L2, LAST_MODIFIED, PARENT, VENDOR
 from spendcat.sources.tables import ARCHIVE, read_table
 
 REVIEW_SAMPLE_SEED = 20190930
@@ -108,7 +108,8 @@ def vendor_name_resolution_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def description_near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of latest transaction versions whose descriptions are near copies."""
-    return near_duplicate_pairs(latest_versions(read_table(spark, tables_dir, ARCHIVE)))
+    archive = read_table(spark, tables_dir, ARCHIVE).select(KEY, LAST_MODIFIED, DESCRIPTION)
+    return near_duplicate_pairs(latest_versions(archive))
 
 
 def spend_by_vendor_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:

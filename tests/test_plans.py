@@ -2,7 +2,8 @@
 
 import os
 
-from spendcat.plans.core import categorize_spend_job
+from spendcat.plans.analytics import description_near_duplicates_job
+from spendcat.plans.core import categorize_by_key_replacement_job, categorize_spend_job
 
 
 def _plan(df):
@@ -23,3 +24,16 @@ def test_categorize_plan(spark, data_root):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "award_or_idv_flag" in line][0]
     assert "last_modified_date" not in scan and "archive_part" not in scan
     assert "PushedFilters: [IsNotNull(product_or_service_code)" in scan
+
+
+def test_key_replacement_reads_the_archive_twice(spark, data_root):
+    df = categorize_by_key_replacement_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "award_or_idv_flag" in line for line in plan.splitlines()) == 2
+
+
+def test_near_duplicates_read_three_columns(spark, data_root):
+    df = description_near_duplicates_job(spark, os.path.join(data_root, "sf0.001"))
+    scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
+    columns = "[contract_transaction_unique_key#", "award_description#", "last_modified_date#"
+    assert scans and all(line.split("FileScan parquet ")[1].split("]")[0].count("#") == len(columns) for line in scans)

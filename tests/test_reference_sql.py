@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from spendcat.plans import analytics, analytics_sql, contracts, contracts_sql, core, deltas, deltas_sql, history
-from spendcat.plans import history_sql, ingest, quality, quality_sql, reference_sql, reports, reports_sql
+from spendcat.plans import history_sql, ingest, purchases, purchases_sql, quality, quality_sql, reference_sql, reports, reports_sql
 
 JOBS = [
     (core.categorize_spend_job, reference_sql.CATEGORIZED_SPEND_SQL),
@@ -75,6 +75,8 @@ JOBS = [
     (contracts.spend_by_contract_family_job, contracts_sql.SPEND_BY_CONTRACT_FAMILY_SQL),
     (contracts.spend_outside_contract_period_job, contracts_sql.SPEND_OUTSIDE_CONTRACT_PERIOD_SQL),
     (contracts.literal_reading_differences_job, contracts_sql.LITERAL_READING_DIFFERENCES_SQL),
+    (purchases.overlapping_contract_periods_job, purchases_sql.OVERLAPPING_CONTRACT_PERIODS_SQL),
+    (purchases.split_purchase_alerts_job, purchases_sql.SPLIT_PURCHASE_ALERTS_SQL),
 ]
 
 
