@@ -24,57 +24,58 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
-def latest_earlier_response(captures: DataFrame) -> DataFrame:
-    """(record_id, origin_id) for every revisit: the last response to the same address before it.
+def _with_latest_response(captures: DataFrame) -> DataFrame:
+    """Adds `origin`, the last response to the same address before each capture, as a struct.
 
     Captures of one address are compared within an hour, and what came before the hour is carried over from
     the last response of each earlier hour. So a much visited address is spread over many tasks."""
-    seen = captures.where("captured_at IS NOT NULL AND url IS NOT NULL").select(
-        "record_id",
-        canonical_url(F.col("url")).alias("address"),
-        F.unix_micros("captured_at").alias("at"),
-        F.window("captured_at", SLOT)["start"].alias("slot"),
-        (F.col("kind") == "revisit").alias("revisit"),
+    seen = captures.withColumns(
+        {
+            "address": canonical_url(F.col("url")), "at": F.unix_micros("captured_at"),
+            "slot": F.window("captured_at", SLOT)["start"],
+            "response": F.when(F.col("kind") != "revisit", F.struct(*captures.columns)),
+        }
     )
-    response = F.when(~F.col("revisit"), F.struct("at", "record_id"))
-    hours = seen.groupBy("address", "slot").agg(F.max(response).alias("last"))
+    order = F.when(F.col("response").isNotNull(), F.struct("at", "record_id", "payload_digest", "etag", "modified"))
+    latest = F.max_by("response", order)
+    hours = seen.groupBy("address", "slot").agg(latest.alias("last"))
     before = Window.partitionBy("address").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("address", "slot", F.max("last").over(before).alias("carried")).where("carried IS NOT NULL")
+    carried = hours.select("address", "slot", F.last("last", ignorenulls=True).over(before).alias("carried"))
     within = Window.partitionBy("address", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    revisits = seen.withColumn("latest", F.max(response).over(within)).where("revisit")
-    joined = revisits.join(carried, ["address", "slot"], "left")
-    return joined.select("record_id", F.coalesce("latest", "carried")["record_id"].alias("origin_id"))
+    revisits = seen.withColumn("latest", latest.over(within)).where("kind = 'revisit'")
+    joined = revisits.join(carried.where("carried IS NOT NULL"), ["address", "slot"], "left")
+    return joined.select(*captures.columns, F.coalesce("latest", "carried").alias("origin"))
 
 
 def _agree(name: str) -> Column:
     """Validators contradict each other only if both records carry them."""
-    ours, theirs = F.col(f"_revisit.{name}"), F.col(f"_origin.{name}")
-    return F.coalesce(ours == theirs, F.lit(True))
+    return F.coalesce(F.col(name) == F.col(f"origin.{name}"), F.lit(True))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """One row per revisit: (record_id, url, captured_at, origin_id, status, headers).
+    """One row per revisit row: (record_id, url, captured_at, origin_id, status, headers).
 
     `captures` has record_id, url, captured_at, kind (`response` or `revisit`), payload_digest and headers, a
-    map with names in lower case. `status` is `resolved`; `changed` if the digest, ETag or Last-Modified of the
-    two records differ; or `missing` if no response came before, which includes revisits without address or
-    time. Headers are those of the response, renewed by the revisit where that is permitted; without a valid
-    response they are the revisit's own. Of responses at the same time the greatest record_id counts."""
+    map with names in lower case; ids can repeat. `status` is `resolved`; `changed` if the digest, ETag or
+    Last-Modified of the two records differ; or `missing` if no response came before, which includes revisits
+    without address or time. Headers are those of the response, renewed by the revisit where that is permitted;
+    without a valid response they are the revisit's own. Of responses at the same time the greatest record_id
+    counts. Rows of another or no kind are responses if they have a kind, and are left out otherwise."""
     header = lambda name: F.element_at("headers", F.lit(name))
-    facts = captures.select(
+    facts = captures.where("kind IS NOT NULL").select(
         "record_id", "url", "captured_at", "kind", "payload_digest",
         header("etag").alias("etag"), header("last-modified").alias("modified"),
         F.coalesce("headers", F.create_map().cast("map<string,string>")).alias("headers"),
     )
-    whole = F.struct("*")
-    revisits = facts.where("kind = 'revisit'").select("record_id", whole.alias("_revisit"))
-    origins = facts.where("kind != 'revisit'").select(F.col("record_id").alias("origin_id"), whole.alias("_origin"))
-    found = revisits.join(latest_earlier_response(captures), "record_id", "left").join(origins, "origin_id", "left")
+    placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
+    found = _with_latest_response(facts.where(placed))
+    lost = facts.where(~placed & (F.col("kind") == "revisit"))
+    found = found.unionByName(lost, allowMissingColumns=True)
     valid = _agree("payload_digest") & _agree("etag") & _agree("modified")
-    status = F.when(F.col("_origin").isNull(), "missing").when(valid, "resolved").otherwise("changed")
-    renewed = F.map_filter("_revisit.headers", lambda name, _: name.isin(*RENEWED_HEADERS))
-    kept = F.map_filter("_origin.headers", lambda name, _: ~F.map_contains_key(renewed, name))
+    status = F.when(F.col("origin").isNull(), "missing").when(valid, "resolved").otherwise("changed")
+    renewed = F.map_filter("headers", lambda name, _: name.isin(*RENEWED_HEADERS))
+    kept = F.map_filter("origin.headers", lambda name, _: ~F.map_contains_key(renewed, name))
     return found.select(
-        "record_id", "_revisit.url", "_revisit.captured_at", "origin_id", status.alias("status"),
-        F.when(status == "resolved", F.map_concat(kept, renewed)).otherwise(F.col("_revisit.headers")).alias("headers"),
+        "record_id", "url", "captured_at", F.col("origin.record_id").alias("origin_id"), status.alias("status"),
+        F.when(status == "resolved", F.map_concat(kept, renewed)).otherwise(F.col("headers")).alias("headers"),
     )

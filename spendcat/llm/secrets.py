@@ -46,6 +46,7 @@ CANDIDATE = f"{NAMED}(?:{QUOTED}|{PLAIN})|{BARE}"
 WORD_PATH = r"://|/[\w.-]+/|\.[a-z]{2,4}$|^[\w-]+(?:/[\w-]+)+"
 CODE = r"^[$%<{\[(]+\w|^\w+(?:\.[A-Za-z_]\w*)*[(\[]|^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$"
 OWN_WORD = r"[^\s\"'?&=,;(){}<>\[\]]*"
+MASK = "[SECRET]"
 NEIGHBOURS = 3
 NEAR_CHARS = 200
 
@@ -70,7 +71,8 @@ FEATURES = (
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(`key`, value, before, word, after) for every candidate; none for a null or empty text.
+    """(`key`, place, value, before, word, after) for every candidate; none for a null or empty text. `place` counts
+    the places in the text where a candidate begins, from 0.
 
     `before` reaches back to the candidate before it at most, so that each one is judged by its own name.
     Behind a credential's name, any value of four characters or more is a candidate, and so is every key in it."""
@@ -78,12 +80,14 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     rows = rows.select("key", matches.alias("match"), F.split("text", CANDIDATE, -1).alias("left"))
     rows = rows.withColumn("right", F.slice("left", F.lit(2), F.size("match")))
-    each = rows.select("key", F.inline(F.arrays_zip("match", "left", "right"))).where("match IS NOT NULL")
+    zipped = F.posexplode(F.arrays_zip("match", "left", "right")).alias("place", "at")
+    each = rows.select("key", zipped).select("key", "place", "at.*").where("match IS NOT NULL")
     name = F.regexp_extract("match", f"^{NAMED}", 0)
     each = each.withColumn("whole", F.substr("match", F.length(name) + 1))
     inner = F.regexp_extract_all("whole", F.lit(BARE), F.lit(0))
     each = each.select(
         "key",
+        "place",
         F.explode(F.array_distinct(F.concat(F.array("whole"), inner))).alias("value"),
         F.concat(F.right("left", F.lit(NEAR_CHARS)), name).alias("left"),
         F.left("right", F.lit(NEAR_CHARS)).alias("right"),
@@ -91,6 +95,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     spaced = lambda c: F.regexp_replace(c, SPACE, " ")
     return each.select(
         F.col("key").alias(key),
+        "place",
         "value",
         F.substring_index(spaced(F.col("left")), " ", -NEIGHBOURS - 1).alias("before"),
         F.concat(F.regexp_extract("left", OWN_WORD + "$", 0), "value", F.regexp_extract("right", "^" + OWN_WORD, 0)).alias("word"),
@@ -169,6 +174,9 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         F.concat(F.lit("uuid = "), uuid),
         F.concat(F.lit("https://example.com/"), word(10), F.lit("/"), F.sha1(digest("h")), F.lit(".png")),
         F.concat(F.lit("src/"), word(11), F.lit("/"), compound, F.lit(".py")),
+        F.concat_ws("/", F.lit(""), word(62), word(63), F.concat(word(64), F.pmod("id", F.lit(10)).cast("string")), compound, word(65)),
+        F.concat_ws(" ", word(66), pick(67, [F.sha1(digest("q")), F.md5(digest("r")), digest("s"), F.substring(packed("t"), F.lit(1), size)])),
+        F.concat_ws("-", F.translate(word(68), "ae", "43"), F.substring(F.md5(digest("u")), 1, 12), word(69)),
         F.concat(name, F.lit(" = "), compound),
         F.concat(name, F.lit(' = "your_'), word(12), F.lit('_here_1234"')),
         F.concat(name, pick(48, [F.lit(": "), F.lit(" = "), F.lit('": ')]), pick(49, [word(50), F.lit("null,"), F.lit("false,"), F.lit("string"), F.lit("required"), F.lit("None")])),
@@ -192,18 +200,39 @@ def train(findings: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel
     return PipelineModel([assembler, forest.fit(assembler.transform(found.select("label", *FEATURES)))])
 
 
+def _find(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """(key, place, value, before, score) for every candidate of (key, text) that the forest takes for a credential."""
+    judged = model.transform(with_features(candidates(texts, "key")))
+    return judged.select("key", "place", "value", "before", vector_to_array("probability")[1].alias("score")).where("score >= 0.5")
+
+
 def find_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(`key`, value, before, score) for every candidate that the forest takes for a credential."""
-    judged = model.transform(with_features(candidates(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")))
-    score = vector_to_array("probability")[1]
-    return judged.select(F.col("key").alias(key), "value", "before", score.alias("score")).where("score >= 0.5")
-
-
-def redact_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The same rows and columns, with every credential in a text replaced by `[SECRET]`."""
-    secrets = find_secrets(docs, model, key, text).groupBy(F.col(key).alias("_key"))
-    longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
-    secrets = secrets.agg(longest_first["value"].alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit("[SECRET]")))
-    joined = docs.join(secrets, docs[key].eqNullSafe(F.col("_key")), "left")
-    return joined.withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns)
+    found = _find(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), model)
+    return found.select(F.col("key").alias(key), "value", "before", "score")
+
+
+def redact_secrets(docs: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:
+    """The same rows and columns, with every credential in a text replaced by `[SECRET]` where it was found.
+
+    The same characters elsewhere in the text stay. Equal texts share their findings, so neither ids nor other
+    columns matter."""
+    id_of = F.xxhash64(F.col(text))
+    found = _find(docs.select(id_of.alias("key"), F.col(text).alias("text")), model)
+    longest_first = F.sort_array(F.collect_set(F.struct("place", F.length("value").alias("size"), "value")), asc=False)
+    found = found.groupBy("key").agg(longest_first.alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), id_of.alias("key")).join(found, "key", "left")
+    whole = F.col("row").getField(text)
+    matches = F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0))
+    between = F.split(whole, CANDIDATE, -1)
+
+    def cleaned(match: Column, place: Column) -> Column:
+        here = F.filter("found", lambda f: f["place"] == place)
+        name = F.regexp_extract(match, f"^{NAMED}", 0)
+        value = F.aggregate(here, F.substr(match, F.length(name) + 1), lambda v, f: F.replace(v, f["value"], F.lit(MASK)))
+        return F.concat(F.get(between, place), name, value)
+
+    clean = F.concat(F.array_join(F.transform(matches, cleaned), ""), F.element_at(between, -1))
+    new = F.when(F.col("found").isNull(), whole).otherwise(clean)
+    columns = [new.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.select(*columns)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendcat.llm import backoff, quotations, revisits, simhash
 
@@ -74,6 +75,34 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[2].headers == {"etag": "1", "content-type": "text/html", "date": "now"}
 
 
+def test_revisits_equal_looking_at_every_response(spark):
+    pick = random.Random(13)
+    rows = [
+        (pick.randrange(60), pick.choice(["http://a.example/", "https://a.example", "http://b.example", None]),
+         pick.choice([None, *(1_700_000_000 + 900 * i for i in range(12))]), pick.choice(["response", "revisit"]),
+         pick.choice(["d1", "d2", None]), pick.choice([None, {}, {"etag": "1"}, {"etag": "2"}]))
+        for _ in range(150)
+    ]
+    rows += rows[:40]  # repeated rows
+    schema = "record_id int, url string, at long, kind string, payload_digest string, headers map<string,string>"
+    captures = spark.createDataFrame(rows, schema).withColumn("captured_at", F.timestamp_seconds("at"))
+
+    def expected(row):
+        _, url, at, _, digest, headers = row
+        site = lambda u: u and u.split("//")[1].strip("/")
+        earlier = [r for r in rows if r[3] == "response" and r[1] and r[2] and url and at and site(r[1]) == site(url) and r[2] < at]
+        if not earlier:
+            return None, "missing"
+        order = lambda r: (r[2], r[0], r[4] or "", (r[5] or {}).get("etag", ""))
+        found = max(earlier, key=order)
+        pairs = (digest, found[4]), ((headers or {}).get("etag"), (found[5] or {}).get("etag"))
+        return found[0], "changed" if any(a and b and a != b for a, b in pairs) else "resolved"
+
+    got = Counter((r.record_id, r.origin_id, r.status) for r in revisits.resolve_revisits(captures).collect())
+    assert got == Counter((r[0], *expected(r)) for r in rows if r[3] == "revisit")
+    assert revisits.resolve_revisits(captures.limit(0)).count() == 0
+
+
 def test_quotes_lead_to_the_message_they_repeat(spark):
     rows = [
         (1, 10, 0, "Hello all\n\nSecond  paragraph"),
