@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
 Lines that begin with `>` repeat an earlier message, one level deeper for every further mark. Each quoted
-paragraph is looked up among the paragraphs that were written earlier in the same thread. That tells which
-message a reply answers, and the quotes themselves can go.
+paragraph is looked up among the paragraphs that were written earlier in the same thread, and so are its
+sentences and lines, as people quote parts. That tells which message a reply answers, and the quotes
+themselves can go.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LEAST_WORDS = 4  # shorter sentences and lines are common to many messages
 MARKS = r"^[\x20\t]*(?:>[\x20\t]*)*"
 
 
@@ -18,9 +20,11 @@ def _normal(text: Column) -> Column:
 
 
 def with_passages(messages: DataFrame, text: str = "text") -> DataFrame:
-    """Adds `passages`, (level, hash) of every paragraph, and `own_text`, the lines that quote nothing.
+    """Adds `passages`, (level, part, hash) of every paragraph and of its sentences and lines, which are its parts,
+    and `own_text`, the lines that quote nothing.
 
-    A paragraph ends at an empty line or where the quote level changes. Case and white space do not count."""
+    A paragraph ends at an empty line or where the quote level changes. Case and white space do not count. Parts
+    have four words or more."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n", -1)
     level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
     parsed = F.transform(lines, lambda l: F.struct(level(l).alias("level"), F.regexp_replace(l, MARKS, "").alias("line")))
@@ -33,22 +37,32 @@ def with_passages(messages: DataFrame, text: str = "text") -> DataFrame:
     length = lambda start, i: F.coalesce(F.get("_starts", i + 1), F.size("_lines")) - start
     paragraph = lambda s, i: F.array_join(F.transform(F.slice("_lines", s + 1, length(s, i)), lambda l: l["line"]), " ")
     passages = F.transform("_starts", lambda s, i: F.struct(here(s)["level"].alias("level"), _normal(paragraph(s, i)).alias("said")))
-    hashed = F.transform(
-        F.filter(passages, lambda p: p["said"] != ""), lambda p: F.struct(p["level"], F.xxhash64(p["said"]).alias("hash"))
-    )
-    return messages.withColumn("passages", hashed).drop("_lines", "_starts")
+    piece = lambda level, said, part: F.struct(level.alias("level"), F.lit(part).alias("part"), said.alias("said"))
+    sentences = F.flatten(F.transform("_whole", lambda p: F.transform(F.split(p["said"], r"(?<=[.!?])\s"), lambda s: piece(p["level"], s, True))))
+    own_lines = F.transform("_lines", lambda l: piece(l["level"], _normal(l["line"]), True))
+    parts = F.filter(F.concat(sentences, own_lines), lambda p: F.size(F.split(p["said"], " ")) >= LEAST_WORDS)
+    whole = F.transform(F.filter("_whole", lambda p: p["said"] != ""), lambda p: piece(p["level"], p["said"], False))
+    hashed = F.transform(F.concat(whole, parts), lambda p: F.struct(p["level"], p["part"], F.xxhash64(p["said"]).alias("hash")))
+    messages = messages.withColumn("_whole", passages)
+    hashed = F.array_distinct(hashed)
+    return messages.withColumn("passages", hashed).drop("_lines", "_starts", "_whole")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """(message_id, reply_to) for every message that quotes an earlier one of its thread.
 
-    A paragraph belongs to the first message of the thread that wrote it. Of several quoted messages the
-    least deeply quoted one is answered, and of those the latest."""
+    A passage belongs to the first message of the thread that wrote it, a quoted paragraph to the first that wrote
+    it as a paragraph, if there is one. Of several quoted messages the least
+    deeply quoted one is answered, of those one with a whole paragraph in common, and of those the latest."""
     said = messages.select("thread_id", "message_id", "position", F.inline_outer("passages"))
     order = F.struct("position", "message_id")
-    first = said.where("level = 0").groupBy("thread_id", "hash").agg(F.min(order).alias("origin"))
+    first = said.where("level = 0").groupBy("thread_id", "hash").agg(
+        F.min(order).alias("origin"), F.min(F.when(~F.col("part"), order)).alias("whole_origin")
+    )
     quoted = said.where("level > 0").join(first.repartition("hash", "origin"), ["thread_id", "hash"]).where(F.col("origin") < order)
-    answered = F.min_by("origin", F.struct("level", -F.col("origin.position"), -F.xxhash64("origin.message_id")))
+    whole = ~F.col("part") & F.coalesce(F.col("whole_origin") < order, F.lit(False))
+    quoted = quoted.withColumns({"whole": whole, "origin": F.when(whole, F.col("whole_origin")).otherwise(F.col("origin"))})
+    answered = F.min_by("origin", F.struct("level", ~F.col("whole"), -F.col("origin.position"), -F.xxhash64("origin.message_id")))
     return quoted.groupBy("message_id").agg(answered["message_id"].alias("reply_to"))
 
 

@@ -117,3 +117,17 @@ def test_quotes_lead_to_the_message_they_repeat(spark):
         (10, None, "Hello all\n\nSecond  paragraph"), (11, 10, "Hi"), (12, 11, "Both of you"), (13, None, "What?"),
         (20, None, "other thread"), (21, None, ""),
     ]
+
+
+def test_quotes_of_a_sentence_or_line_are_linked(spark):
+    rows = [
+        (1, 10, 0, "The pump is loud. It has been leaking since last week.\nPlease send someone to look at it"),
+        (1, 11, 1, "Noted.\n\nIt has been leaking since last week."),
+        (1, 12, 2, "> please send someone to look at it\nOn my way"),
+        (1, 13, 3, "> The pump is  loud. It has been\n> leaking since last week.\nStill?"),
+        (1, 14, 4, "> It has been leaking since last week.\nWhole paragraphs win"),
+        (1, 15, 5, "> Noted. Thanks\nShort parts are not looked up"),
+    ]
+    threads = quotations.build_conversations(spark.createDataFrame(rows, "thread_id int, message_id int, position int, text string"))
+    assert {r.message_id: r.reply_to for r in threads.collect()} == {10: None, 11: None, 12: 10, 13: 10, 14: 11, 15: None}
+    assert quotations.build_conversations(spark.createDataFrame([], "thread_id int, message_id int, position int, text string")).count() == 0
