@@ -1,4 +1,4 @@
-"""Reports for buyers: contracts that overlap, and purchases that were split to stay under a threshold."""
+"""Reports for buyers: contracts that overlap, purchases split to stay under a threshold, and awards that grew."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from spendcat.operators.quality import latest_versions
 from spendcat.operators.rules import apply_rules
 from spendcat.plans.analytics import normal_name
 from spendcat.plans.core import load_inputs
+from spendcat.plans.deltas import merge_archive_deltas_job
 from spendcat.schema import (
     ACTION_DATE,
     AMOUNT,
@@ -25,6 +26,8 @@ from spendcat.schema import (
     L2,
     LAST_MODIFIED,
     LEVELS,
+    MODIFICATION,
+    PARENT,
     PSC,
     PSC_CODE,
     VENDOR,
@@ -119,6 +122,29 @@ def split_purchases(archive: DataFrame, threshold: float = MICRO_PURCHASE, days:
     return windows.filter((F.col("n_awards") > 1) & (F.round("total_obligation", 2) > threshold) & F.col("bought")).drop("bought")
 
 
+def award_cost_growth(current: DataFrame) -> DataFrame:
+    """How far awards have grown beyond their original value through modifications.
+
+    ``current`` is the current archive with typed amounts. An award is an
+    award id under a parent id, which can be null. Awards whose original
+    value is missing or not positive are left out.
+    """
+    is_base = F.coalesce(F.col(MODIFICATION) == "0", F.lit(False))
+    amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col(AMOUNT))), F.lit(0.0))
+    awards = current.filter(F.col(FLAG) == "AWARD").groupBy(AWARD, PARENT).agg(
+        amount(is_base).alias("base_obligation"),
+        amount(~is_base).alias("modification_obligation"),
+        F.count_if(~is_base).alias("n_modifications"),
+    )
+    grown = awards.filter((F.col("n_modifications") > 0) & (F.round("base_obligation", 2) > 0))
+    return grown.withColumn("growth_share", F.col("modification_obligation") / F.col("base_obligation"))
+
+
+def award_cost_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of each award through later modifications, after the change feed."""
+    return award_cost_growth(merge_archive_deltas_job(spark, tables_dir))
+
+
 def overlapping_contract_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates for consolidation: several contracts of an agency for one category at the same time."""
     return overlapping_contract_periods(*load_inputs(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from spendcat.plans.deltas_sql import MERGED_ARCHIVE_SQL
 from spendcat.plans.quality_sql import LATEST_TRANSACTION_VERSIONS_SQL
 from spendcat.plans.reference_sql import VALID_TRANSACTIONS_SQL, level_after_sql, winning_rule_sql
 
@@ -40,3 +41,13 @@ FROM (SELECT DISTINCT agency, vendor, day FROM small) d
 JOIN small s ON s.agency = d.agency AND s.vendor = d.vendor AND s.day BETWEEN d.day - 6 AND d.day
 GROUP BY ALL HAVING count(DISTINCT award) > 1 AND round(sum(amount), 2) > 10000
 """
+
+AWARD_COST_GROWTH_SQL = f"""
+WITH a AS (SELECT award_id_piid, parent_award_id_piid,
+                  coalesce(sum(federal_action_obligation) FILTER (WHERE modification_number = '0'), 0) AS base_obligation,
+                  coalesce(sum(federal_action_obligation) FILTER (WHERE modification_number IS DISTINCT FROM '0'), 0) AS modification_obligation,
+                  count(*) FILTER (WHERE modification_number IS DISTINCT FROM '0') AS n_modifications
+           FROM ({MERGED_ARCHIVE_SQL}) WHERE award_or_idv_flag = 'AWARD' GROUP BY ALL)
+SELECT *, modification_obligation / base_obligation AS growth_share
+FROM a WHERE n_modifications > 0 AND round(base_obligation, 2) > 0
+"""

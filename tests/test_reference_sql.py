@@ -77,6 +77,7 @@ JOBS = [
     (contracts.literal_reading_differences_job, contracts_sql.LITERAL_READING_DIFFERENCES_SQL),
     (purchases.overlapping_contract_periods_job, purchases_sql.OVERLAPPING_CONTRACT_PERIODS_SQL),
     (purchases.split_purchase_alerts_job, purchases_sql.SPLIT_PURCHASE_ALERTS_SQL),
+    (purchases.award_cost_growth_job, purchases_sql.AWARD_COST_GROWTH_SQL),
 ]
 
 
