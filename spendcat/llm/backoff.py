@@ -3,125 +3,74 @@
 A word scores the share of its two-word context that it follows, if those three words occur more than once
 in the corpus. Otherwise it scores 0.4 times the same for one word of context, and then for none.
 
-Documents are dealt into blocks. A block sends each n-gram once, however often it holds it, to the count
-table's part for the n-gram's hash, where all blocks' counts are added up and returned. Then each block
-scores its own documents. So a frequent word travels once per block, not once per document.
+All n-grams of the corpus are counted in tables that Spark partitions by hash. From the counts, every pair of
+words gets the log score of its second word. Every repeated triple gets what a word gains by the longer context.
+A document's score is then a plain sum: its pairs and triples are joined to those weights and added up.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from math import log
 
-import numpy as np
-import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-ORDER = 3
 DISCOUNT = 0.4
-BLOCK_CHARS = 10_000_000
-HASH_BITS = 56  # sorted hashes travel as differences, so every bit less is a bit less to send
 SPACE = r"[\x20\x09-\x0D]+"
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Compressed 64-bit integers, with equally significant bytes side by side."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def ngram_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each word, a row for each order; whether the text has an n-gram that
-    long there; and the number of words of each text. Where it has none, the hash is that of the longest."""
-    words = [(t or "").encode().split() for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    codes: dict[bytes, int] = {}
-    for word in {w for ws in words for w in ws}:
-        codes[word] = xxh64_intdigest(word)
-    single = np.fromiter((codes[w] for ws in words for w in ws), np.uint64, lengths.sum())
-    place = np.arange(len(single)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = np.empty((ORDER, len(single)), np.uint64)
-    out[0] = single
-    for n in range(1, ORDER):
-        longer = out[n - 1].copy()
-        longer[1:] = (out[n - 1][:-1] ^ np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) + single[1:]
-        longer ^= longer >> np.uint64(32)
-        longer *= np.uint64(0xD6E8FEB86659FD93)
-        longer ^= longer >> np.uint64(29)
-        out[n] = np.where(place >= n, longer, out[n - 1])
-    return out >> np.uint64(64 - HASH_BITS), place >= np.arange(ORDER)[:, None], lengths
-
-
-def _table_parts(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of the count table begins in sorted hashes: equal ranges of hash values."""
-    bounds = np.array([(i << HASH_BITS) // parts for i in range(parts)], np.uint64)
-    return np.append(np.searchsorted(hashes, bounds), len(hashes))
-
-
-def score_block(texts: list[str | None], counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words and summed log score of each text. `counts` belongs to the block's distinct hashes in order."""
-    hashes, whole, lengths = ngram_hashes(texts)
-    if not hashes.size:
-        return lengths, np.zeros(len(texts))
-    at = np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)
-    found = counts[at].astype(np.float64)
-    score = np.log(np.maximum(found[0], 1) / total)
-    for n in range(1, ORDER):
-        seen = whole[n] & (found[n] > 1)
-        context = np.concatenate([[1.0], found[n - 1][:-1]])
-        backed_off = score + np.where(whole[n], np.log(DISCOUNT), 0.0)
-        score = np.where(seen, np.log(np.maximum(found[n], 1) / np.maximum(context, 1)), backed_off)
-    sums = np.concatenate([[0.0], np.cumsum(score)])
-    ends = np.cumsum(lengths)
-    return lengths, sums[ends] - sums[ends - lengths]
+NO_WORD = 0  # stands before the first word of a text
+
+
+def word_triples(texts: DataFrame) -> DataFrame:
+    """(text_id, copies, a, b, c) for every word c of the texts, with the two words before it; words as hashes."""
+    words = F.array_remove(F.split("text", SPACE, -1), "")
+    coded = texts.select("text_id", "copies", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    before = lambda place, n: F.coalesce(F.get("words", place - n), F.lit(NO_WORD).cast("long"))
+    triples = F.transform(
+        "words", lambda word, i: F.struct(before(i, 2).alias("a"), before(i, 1).alias("b"), word.alias("c"))
+    )
+    return coded.select("text_id", "copies", F.inline(triples))
+
+
+def ngram_weights(triples: DataFrame, total: int) -> DataFrame:
+    """(gram, weight, words) by the hash of each pair and of each repeated triple; `words` is 1 for a pair."""
+    three = triples.groupBy("a", "b", "c").agg(F.sum("copies").alias("n"))
+    two = three.groupBy("b", "c").agg(F.sum("n").alias("n"))
+    one = two.groupBy("c").agg(F.sum("n").alias("n"))
+
+    context = one.select(F.col("c").alias("b"), F.col("n").alias("n_context"))
+    alone = F.log(F.col("n_alone") / total)
+    pairs = two.join(one.withColumnRenamed("n", "n_alone"), "c").join(context, "b", "left")
+    pair_score = (
+        F.when(F.col("b") == NO_WORD, alone)
+        .when(F.col("n") > 1, F.log(F.col("n") / F.col("n_context")))
+        .otherwise(alone + log(DISCOUNT))
+    )
+    pairs = pairs.select("b", "c", pair_score.alias("score"))
+
+    context = two.select(F.col("b").alias("a"), F.col("c").alias("b"), F.col("n").alias("n_context"))
+    repeated = three.where("n > 1").join(context, ["a", "b"]).join(pairs, ["b", "c"])
+    gain = F.log(F.col("n") / F.col("n_context")) - F.col("score") - log(DISCOUNT)
+    return pairs.select(F.xxhash64("b", "c").alias("gram"), F.col("score").alias("weight"), F.lit(1).alias("words")).union(
+        repeated.select(F.xxhash64("a", "b", "c"), gain, F.lit(0))
+    )
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(`key`, n_words, log_score, mean_log_score) of every row. A text without words has a sum of zero and no
-    mean. Repeated rows are counted and scored like any others."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    n_words = F.size(F.array_remove(F.split("text", SPACE, -1), ""))
-    chars, total = rows.agg(F.sum(F.length("text")), F.sum(F.when(F.col("text").isNotNull(), n_words))).first()
-    blocks = ceil((chars or 0) / BLOCK_CHARS) or 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-
-    def send(block: pd.DataFrame) -> pd.DataFrame:
-        hashes, whole, _ = ngram_hashes(block["text"].tolist())
-        hashes, counts = np.unique(hashes[whole], return_counts=True)
-        cuts = _table_parts(hashes, blocks)
-        spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return pd.DataFrame(
-            {
-                "part": [p for p, *_ in spans],
-                "block": block["block"].iloc[0],
-                "steps": [pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for _, a, b in spans],
-                "counts": [pack(counts[a:b]) for _, a, b in spans],
-            }
-        )
-
-    def add_up(part: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.cumsum(unpack(s), dtype=np.uint64) for s in part["steps"]]
-        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        sums = np.bincount(at, np.concatenate([unpack(c) for c in part["counts"]]), len(distinct))
-        answers = np.split(sums[at], np.cumsum([len(h) for h in hashes])[:-1])
-        return pd.DataFrame({"block": part["block"], "part": part["part"], "counts": [pack(a) for a in answers]})
-
-    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        known = [unpack(c) for c in answers.sort_values("part")["counts"]]
-        counts = np.concatenate([*known, np.zeros(0, np.uint64)])
-        lengths, sums = score_block(block["text"].tolist(), counts, total or 1)
-        return pd.DataFrame({"key": block["key"], "n_words": lengths, "log_score": sums})
-
-    sent = dealt.groupBy("block").applyInPandas(send, "part long, block long, steps binary, counts binary")
-    answered = sent.groupBy("part").applyInPandas(add_up, "block long, part long, counts binary")
-    key_type = docs.schema[key].dataType.simpleString()
-    scored = dealt.groupBy("block").cogroup(answered.groupBy("block"))
-    scored = scored.applyInPandas(score, f"key {key_type}, n_words long, log_score double")
-    mean = F.try_divide("log_score", "n_words").alias("mean_log_score")
-    return scored.select(F.col("key").alias(key), "n_words", "log_score", mean)
+    """(`key`, n_words, log_score, mean_log_score) of every row. A text without words, or a null one, has a sum of
+    zero and no mean. Repeated rows are counted like any others; equal texts are scored once. Words and n-grams
+    are compared by 64-bit hashes."""
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    total = rows.agg(F.sum(F.size(F.array_remove(F.split("text", SPACE, -1), "")))).first()[0]
+    texts = rows.groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    triples = word_triples(texts)
+    longer = F.when(F.col("a") != NO_WORD, F.xxhash64("a", "b", "c"))
+    grams = triples.select("text_id", F.explode(F.array(F.xxhash64("b", "c"), longer)).alias("gram"))
+    sums = grams.join(ngram_weights(triples, total or 1), "gram").groupBy("text_id")
+    sums = sums.agg(F.sum("words").alias("n_words"), F.sum("weight").alias("weight"))
+
+    scored = rows.select("key", F.xxhash64("text").alias("text_id")).join(sums, "text_id", "left")
+    n_words = F.coalesce("n_words", F.lit(0).cast("long"))
+    # Every word with two words before it that no repeated triple ends in has backed off once more.
+    score = F.coalesce(F.col("weight") + log(DISCOUNT) * F.greatest(n_words - 2, F.lit(0)), F.lit(0.0))
+    scored = scored.select(F.col("key").alias(key), n_words.alias("n_words"), score.alias("log_score"))
+    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))

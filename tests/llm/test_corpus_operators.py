@@ -37,10 +37,10 @@ def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_backoff_scores_equal_counting(spark, monkeypatch):
-    monkeypatch.setattr(backoff, "BLOCK_CHARS", 2000)
+def test_backoff_scores_equal_counting(spark):
     pick = random.Random(2)
     rows = [(i, " ".join(pick.choices("abcdefgh", k=pick.randrange(60)))) for i in range(200)] + [(200, None), (201, "")]
+    rows += [(202 + i, t) for i, (_, t) in enumerate(rows[:30])] + [(240, "one"), (241, "one  two\n")]  # copies and short texts
     words = {i: (t or "").split() for i, t in rows}
     counts = Counter(tuple(w[i : i + n]) for w in words.values() for n in (1, 2, 3) for i in range(len(w) - n + 1))
     total = sum(map(len, words.values()))
@@ -53,7 +53,11 @@ def test_backoff_scores_equal_counting(spark, monkeypatch):
             if counts[gram] > 1:
                 return penalty + math.log(counts[gram] / counts[gram[:-1]])
 
-    for row in backoff.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("gram", F.lit("a clashing name"))
+    scored = backoff.score_documents(docs).collect()
+    assert sorted(r.doc_id for r in scored) == [i for i, _ in rows]
+    assert backoff.score_documents(docs.limit(0)).count() == 0
+    for row in scored:
         w = words[row.doc_id]
         assert row.n_words == len(w) and row.log_score == pytest.approx(sum(score(w, i) for i in range(len(w))), abs=1e-6)
 
