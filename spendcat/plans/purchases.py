@@ -1,4 +1,4 @@
-"""Reports for buyers: contracts that overlap, purchases split to stay under a threshold, and awards that grew."""
+"""Reports for buyers: contracts that overlap, purchases split to stay under a threshold, and awards that grew or changed often."""
 
 from __future__ import annotations
 
@@ -37,6 +37,8 @@ from spendcat.sources.tables import ARCHIVE, read_table
 NO_END = "9999-12-31"
 MICRO_PURCHASE = 10_000
 WINDOW_DAYS = 7
+QUIET_DAYS = 30
+BURST = 3
 
 
 def spend_by_contract_and_category(archive: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -140,6 +142,33 @@ def award_cost_growth(current: DataFrame) -> DataFrame:
     return grown.withColumn("growth_share", F.col("modification_obligation") / F.col("base_obligation"))
 
 
+def modification_bursts(current: DataFrame, quiet_days: int = QUIET_DAYS, least: int = BURST) -> DataFrame:
+    """Runs of at least ``least`` modifications of an award, each at most ``quiet_days`` after the one before.
+
+    ``current`` is the current archive with typed dates and amounts. An award
+    is an award id under a parent id, which can be null. Modifications without
+    a date or an award id are left out. They are added up by day first, so a session window
+    holds one row per day however many modifications an award has.
+    """
+    is_modification = (F.col(FLAG) == "AWARD") & ~F.coalesce(F.col(MODIFICATION) == "0", F.lit(False))
+    dated = current.filter(is_modification).dropna(subset=[AWARD, ACTION_DATE])
+    award = [AWARD, PARENT]
+    daily = dated.groupBy(*award, F.col(ACTION_DATE).cast("date").alias("day")).agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amount"))
+    run = F.session_window(F.col("day").cast("timestamp_ntz"), f"{quiet_days} days")
+    bursts = daily.groupBy(*award, run).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("n").alias("n_modifications"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_obligation"),
+    )
+    return bursts.filter(F.col("n_modifications") >= least).drop("session_window")
+
+
+def modification_bursts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards modified three times or more in quick succession, after the change feed."""
+    return modification_bursts(merge_archive_deltas_job(spark, tables_dir))
+
+
 def award_cost_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of each award through later modifications, after the change feed."""
     return award_cost_growth(merge_archive_deltas_job(spark, tables_dir))

@@ -51,3 +51,16 @@ WITH a AS (SELECT award_id_piid, parent_award_id_piid,
 SELECT *, modification_obligation / base_obligation AS growth_share
 FROM a WHERE n_modifications > 0 AND round(base_obligation, 2) > 0
 """
+
+MODIFICATION_BURSTS_SQL = f"""
+WITH m AS (SELECT award_id_piid, parent_award_id_piid, CAST(action_date AS DATE) AS day, federal_action_obligation AS amount
+           FROM ({MERGED_ARCHIVE_SQL})
+           WHERE award_or_idv_flag = 'AWARD' AND modification_number IS DISTINCT FROM '0'
+             AND action_date IS NOT NULL AND award_id_piid IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY award_id_piid, parent_award_id_piid ORDER BY day) AS gap FROM m),
+runs AS (SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > 30)
+                   OVER (PARTITION BY award_id_piid, parent_award_id_piid ORDER BY day) AS run FROM gaps)
+SELECT award_id_piid, parent_award_id_piid, min(day) AS first_day, max(day) AS last_day,
+       count(*) AS n_modifications, coalesce(sum(amount), 0) AS total_obligation
+FROM runs GROUP BY award_id_piid, parent_award_id_piid, run HAVING count(*) >= 3
+"""

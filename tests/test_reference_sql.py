@@ -78,6 +78,7 @@ JOBS = [
     (purchases.overlapping_contract_periods_job, purchases_sql.OVERLAPPING_CONTRACT_PERIODS_SQL),
     (purchases.split_purchase_alerts_job, purchases_sql.SPLIT_PURCHASE_ALERTS_SQL),
     (purchases.award_cost_growth_job, purchases_sql.AWARD_COST_GROWTH_SQL),
+    (purchases.modification_bursts_job, purchases_sql.MODIFICATION_BURSTS_SQL),
 ]
 
 
