@@ -75,8 +75,14 @@ def _repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the counts and ratios that thresholds refer to."""
-    whole = F.coalesce(F.col(text), F.lit(""))
+    """Adds the counts and ratios that thresholds refer to. Columns with their names are replaced, all others stay."""
+    measured = _measures(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")))
+    added = measured.columns[2:]
+    return measured.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in added), *added)
+
+
+def _measures(docs: DataFrame) -> DataFrame:
+    whole = F.coalesce(F.col("_text"), F.lit(""))
     with_word = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.withColumns(
         {
