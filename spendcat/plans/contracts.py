@@ -31,6 +31,13 @@ BEST_IN_CLASS = "BIC"
 MANAGED_STATUSES = (BEST_IN_CLASS, "TIER 1", "TIER 2")
 
 
+def managed_contracts(inventory: DataFrame) -> DataFrame:
+    """(contract id, best) of the contracts with a managed status in any entry; ``best`` if one of them is best in class."""
+    status = F.col("solution_status")
+    managed = inventory.filter(status.isin(*MANAGED_STATUSES)).groupBy(CONTRACT_ID)
+    return managed.agg(F.max(status == BEST_IN_CLASS).alias("best"))
+
+
 def spend_under_management(archive: DataFrame, inventory: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per agency, how much in-scope spend runs through managed and best-in-class contracts.
 
@@ -44,10 +51,7 @@ def spend_under_management(archive: DataFrame, inventory: DataFrame, taxonomy: D
     ruled = apply_rules(join_taxonomy(valid_transactions(archive), codes), DEFAULT_RULES)
     in_scope = ruled.filter(F.col(L1).isNull() | (F.col(L1) != EXCLUDED))
     per_contract = in_scope.groupBy(CONTRACT_ID, AWARDING_AGENCY).agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amount"))
-    status = F.col("solution_status")
-    contracts = inventory.filter(status.isin(*MANAGED_STATUSES)).groupBy(CONTRACT_ID)
-    contracts = contracts.agg(F.max(status == BEST_IN_CLASS).alias("best"))
-    joined = per_contract.join(contracts, CONTRACT_ID, "left")
+    joined = per_contract.join(managed_contracts(inventory), CONTRACT_ID, "left")
     amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("amount"))), F.lit(0.0))
     per_agency = joined.groupBy(AWARDING_AGENCY).agg(
         F.sum("n").alias("n_rows"),
@@ -90,6 +94,28 @@ def spend_outside_contract_period(archive: DataFrame, inventory: DataFrame) -> D
     )
 
 
+def inventory_match_repairs(archive: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Inventory ids without spending, paired with unlisted contracts that differ only in case, spaces or punctuation.
+
+    Spending is added up per contract before anything joins. A pair is
+    ambiguous when either id has another partner.
+    """
+    spending = valid_transactions(archive).groupBy(CONTRACT_ID).agg(
+        F.count("*").alias("n_rows"), F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("total_obligation")
+    )
+    listed = inventory.select(CONTRACT_ID).distinct()
+    alike = F.upper(F.regexp_replace(CONTRACT_ID, "[^A-Za-z0-9]", "")).alias("_alike")
+    idle = listed.join(spending, CONTRACT_ID, "left_anti").select(F.col(CONTRACT_ID).alias("inventory_id"), alike)
+    unlisted = spending.join(listed, CONTRACT_ID, "left_anti").select(
+        F.col(CONTRACT_ID).alias("contract_id"), "n_rows", "total_obligation", alike
+    )
+    idle, unlisted = idle.filter("_alike != ''"), unlisted.filter("_alike != ''")
+    partners = lambda ids, name: ids.groupBy("_alike").agg(F.count("*").alias(name))
+    several = partners(idle, "_idle").join(partners(unlisted, "_unlisted"), "_alike")
+    several = several.select("_alike", (F.greatest("_idle", "_unlisted") > 1).alias("is_ambiguous"))
+    return idle.join(unlisted, "_alike").join(several, "_alike").drop("_alike")
+
+
 def literal_reading_differences(archive: DataFrame, inventory: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Which categories and inventory matches move for users whose earlier job read ids and rules literally.
 
@@ -137,6 +163,11 @@ def spend_outside_contract_period_job(spark: SparkSession, tables_dir: str) -> D
     return spend_outside_contract_period(*load_inputs(spark, tables_dir)[:2])
 
 
+def inventory_match_repairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract ids to correct in the inventory, with the spending each would win back."""
+    return inventory_match_repairs(*load_inputs(spark, tables_dir)[:2])
+
+
 def literal_reading_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and dollars that differ from the literal reading of ids and rules."""
     return literal_reading_differences(*load_inputs(spark, tables_dir))

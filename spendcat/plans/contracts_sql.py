@@ -45,6 +45,16 @@ FROM compared GROUP BY n, contract_transaction_unique_key, unique_contract_id, a
          federal_action_obligation HAVING coalesce(min(days), 1) > 0
 """
 
+INVENTORY_MATCH_REPAIRS_SQL = f"""
+WITH t AS (SELECT *, unique_contract_id AS id FROM ({VALID_TRANSACTIONS_SQL})),
+i AS (SELECT DISTINCT unique_contract_id AS id FROM contract_inventory),
+pairs AS (SELECT i.id AS inventory_id, t.id AS contract_id, count(*) AS n_rows, coalesce(sum(federal_action_obligation), 0) AS total_obligation
+          FROM i JOIN t ON upper(regexp_replace(i.id, '[^A-Za-z0-9]', '', 'g')) = upper(regexp_replace(t.id, '[^A-Za-z0-9]', '', 'g'))
+          WHERE regexp_matches(i.id, '[A-Za-z0-9]') AND i.id NOT IN (SELECT id FROM t WHERE id IS NOT NULL)
+            AND t.id NOT IN (SELECT id FROM i WHERE id IS NOT NULL) GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY inventory_id) > 1 OR count(*) OVER (PARTITION BY contract_id) > 1 AS is_ambiguous FROM pairs
+"""
+
 _ARMOR, _GEAR = rules_by_id(("R08", "R09"))
 _READINGS = {"": DEFAULT_RULES, "literal_": [replace(r, values=_ARMOR.values) if r == _GEAR else r for r in DEFAULT_RULES]}
 _WINNERS = ", ".join(f"{winning_rule_sql(rules)} AS {name}winner" for name, rules in _READINGS.items())

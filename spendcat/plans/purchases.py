@@ -1,4 +1,5 @@
-"""Reports for buyers: contracts that overlap, purchases split to stay under a threshold, and awards that grew or changed often."""
+"""Reports for buyers: contracts that overlap or were bypassed, purchases split to stay under a threshold, and awards
+that grew or changed often."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from spendcat.operators.prepare import valid_transactions
 from spendcat.operators.quality import latest_versions
 from spendcat.operators.rules import apply_rules
 from spendcat.plans.analytics import normal_name
+from spendcat.plans.contracts import managed_contracts
 from spendcat.plans.core import load_inputs
 from spendcat.plans.deltas import merge_archive_deltas_job
 from spendcat.schema import (
@@ -41,8 +43,8 @@ QUIET_DAYS = 30
 BURST = 3
 
 
-def spend_by_contract_and_category(archive: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """In-scope spend per awarding agency, level 2 category and contract.
+def in_scope_purchases(archive: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """In-scope transactions with their awarding agency, contract, day, amount and level 2 category.
 
     A transaction counts once in each category it ends in, however often its
     code is listed: all entries of the code are looked at together.
@@ -54,10 +56,9 @@ def spend_by_contract_and_category(archive: DataFrame, taxonomy: DataFrame) -> D
     listed = F.coalesce("_entries", F.array(F.struct(unset.alias(L1), unset.alias(L2))))
     in_scope = F.filter(listed, lambda e: F.coalesce(F.coalesce(L1, e[L1]) != EXCLUDED, F.lit(True)))
     categories = F.array_distinct(F.transform(in_scope, lambda e: F.coalesce(L2, e[L2])))
-    rows = joined.filter(F.col(AWARDING_AGENCY).isNotNull()).select(
-        AWARDING_AGENCY, CONTRACT_ID, AMOUNT, F.explode(F.filter(categories, lambda c: c != "")).alias(L2)
+    return joined.filter(F.col(AWARDING_AGENCY).isNotNull()).select(
+        AWARDING_AGENCY, CONTRACT_ID, ACTION_DATE, AMOUNT, F.explode(F.filter(categories, lambda c: c != "")).alias(L2)
     )
-    return rows.groupBy(AWARDING_AGENCY, L2, CONTRACT_ID).agg(F.sum(AMOUNT).alias(AMOUNT))
 
 
 def running_periods(inventory: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def overlapping_contract_periods(archive: DataFrame, inventory: DataFrame, taxon
     if more than one runs on its first day, or if another begins by its last.
     """
     group = [AWARDING_AGENCY, L2]
-    held = spend_by_contract_and_category(archive, taxonomy).join(running_periods(inventory), CONTRACT_ID)
+    spend = in_scope_purchases(archive, taxonomy).groupBy(*group, CONTRACT_ID).agg(F.sum(AMOUNT).alias(AMOUNT))
+    held = spend.join(running_periods(inventory), CONTRACT_ID)
     event = lambda day, change, begun: F.struct(day.alias("day"), F.lit(change).alias("change"), F.lit(begun).alias("begun"))
     first, last = F.col("first"), F.col("last")
     events = F.array(event(first, 1, 1), event(last, 0, 0), event(F.date_add(last, 1), -1, 0))
@@ -98,6 +100,47 @@ def overlapping_contract_periods(archive: DataFrame, inventory: DataFrame, taxon
     )
 
 
+def bypassed_contract_spend(archive: DataFrame, inventory: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Spend outside managed contracts on days when a best-in-class contract was in force that the agency uses for the category.
+
+    Purchases are added up by contract and day first. Each best-in-class
+    contract then sends its periods to the agencies and categories that use
+    it. On any day, the latest end among the periods begun so far tells
+    whether one of them still runs.
+    """
+    group = [AWARDING_AGENCY, L2]
+    dated = in_scope_purchases(archive, taxonomy).filter(F.col(ACTION_DATE).isNotNull())
+    daily = dated.groupBy(*group, CONTRACT_ID, F.col(ACTION_DATE).alias("day")).agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amount"))
+    periods = running_periods(inventory).groupBy(CONTRACT_ID).agg(F.collect_list(F.struct("first", "last")).alias("_periods"))
+    contracts = managed_contracts(inventory).join(periods, CONTRACT_ID, "left")
+    outside = F.col("best").isNull()
+    purchase = F.struct(
+        "day", "n", "amount", F.when(outside, F.col("n")).alias("n_outside"), F.when(outside, F.col("amount")).alias("outside"),
+        F.lit(None).cast("date").alias("last"),
+    )
+    no_count, no_amount = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    in_force = F.transform(
+        F.when(F.col("best"), F.col("_periods")),
+        lambda p: F.struct(
+            p["first"].alias("day"), no_count.alias("n"), no_amount.alias("amount"), no_count.alias("n_outside"),
+            no_amount.alias("outside"), p["last"].alias("last"),
+        ),
+    )
+    events = F.concat(F.array(purchase), F.coalesce(in_force, F.array()))
+    days = daily.join(contracts, CONTRACT_ID, "left").select(*group, F.inline(events)).groupBy(*group, "day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "amount", "n_outside", "outside")], F.max("last").alias("last")
+    )
+    in_force_until = F.max("last").over(Window.partitionBy(*group).orderBy("day"))
+    bypassing = F.col("day") <= F.col("in_force_until")
+    sums = days.withColumn("in_force_until", in_force_until).groupBy(*group).agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_obligation"),
+        F.sum(F.when(bypassing, F.col("n_outside"))).alias("n_bypassing"),
+        F.coalesce(F.sum(F.when(bypassing, F.col("outside"))), F.lit(0.0)).alias("bypassing_obligation"),
+    )
+    return sums.filter(F.col("n_bypassing") > 0)
+
+
 def split_purchases(archive: DataFrame, threshold: float = MICRO_PURCHASE, days: int = WINDOW_DAYS) -> DataFrame:
     """Purchases up to the threshold by one agency from one vendor that exceed it together within some days.
 
@@ -179,6 +222,11 @@ def overlapping_contract_periods_job(spark: SparkSession, tables_dir: str) -> Da
     return overlapping_contract_periods(*load_inputs(spark, tables_dir))
 
 
+def bypassed_contract_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend that a best-in-class contract already in use by the agency could have taken."""
+    return bypassed_contract_spend(*load_inputs(spark, tables_dir))
+
+
 def split_purchase_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Small purchases within a week that together exceed the micro-purchase threshold."""
     return split_purchases(read_table(spark, tables_dir, ARCHIVE))

@@ -28,6 +28,28 @@ SELECT agency AS awarding_agency_name, category AS v2_level_2_category, count(*)
 FROM pairs JOIN peaks USING (agency, category) GROUP BY ALL
 """
 
+BYPASSED_CONTRACT_SPEND_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS n, * FROM ({VALID_TRANSACTIONS_SQL})),
+won AS (SELECT *, {winning_rule_sql()} AS winner FROM t),
+spend AS (SELECT DISTINCT n, awarding_agency_name AS agency, unique_contract_id AS id, action_date AS day, federal_action_obligation AS amount,
+                 {level_after_sql("v2_level_2_category", "winner")} AS category
+          FROM won LEFT JOIN category_taxonomy ON product_or_service_code = psc_code
+          WHERE {level_after_sql("v2_level_1_category", "winner")} IS DISTINCT FROM 'Excluded'
+            AND awarding_agency_name IS NOT NULL AND action_date IS NOT NULL),
+named AS (SELECT * FROM spend WHERE category != ''),
+best AS (SELECT DISTINCT agency, category, period_start AS s, period_end AS e
+         FROM named JOIN contract_inventory ON id = unique_contract_id
+         WHERE id IN (SELECT unique_contract_id FROM contract_inventory WHERE solution_status = 'BIC')),
+judged AS (SELECT *, NOT EXISTS (SELECT 1 FROM contract_inventory WHERE unique_contract_id = id
+                                 AND solution_status IN ('BIC', 'TIER 1', 'TIER 2'))
+                     AND EXISTS (SELECT 1 FROM best WHERE best.agency = named.agency AND best.category = named.category
+                                 AND s <= day AND (e IS NULL OR day <= e)) AS bypasses FROM named)
+SELECT agency AS awarding_agency_name, category AS v2_level_2_category, count(*) AS n_rows,
+       coalesce(sum(amount), 0) AS total_obligation, count(*) FILTER (WHERE bypasses) AS n_bypassing,
+       coalesce(sum(amount) FILTER (WHERE bypasses), 0) AS bypassing_obligation
+FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE bypasses) > 0
+"""
+
 SPLIT_PURCHASE_ALERTS_SQL = rf"""
 WITH p AS (
   SELECT awarding_agency_name AS agency, award_id_piid AS award, CAST(TRY_STRPTIME(action_date, '%Y-%m-%d') AS DATE) AS day,

@@ -79,6 +79,8 @@ JOBS = [
     (purchases.split_purchase_alerts_job, purchases_sql.SPLIT_PURCHASE_ALERTS_SQL),
     (purchases.award_cost_growth_job, purchases_sql.AWARD_COST_GROWTH_SQL),
     (purchases.modification_bursts_job, purchases_sql.MODIFICATION_BURSTS_SQL),
+    (purchases.bypassed_contract_spend_job, purchases_sql.BYPASSED_CONTRACT_SPEND_SQL),
+    (contracts.inventory_match_repairs_job, contracts_sql.INVENTORY_MATCH_REPAIRS_SQL),
 ]
 
 
