@@ -231,3 +231,23 @@ def spend_category_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Spend subtotals at every depth of the category hierarchy."""
     return spend_category_rollup(categorized_table(spark, tables_dir))
 
+
+def spend_change(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Categorized spend of two periods side by side, per awarding agency and level 1 category.
+
+    A null agency or category is a group of its own. The share of change is
+    null unless the earlier period had spend to compare with.
+    """
+    sides = {"earlier": earlier, "later": later}
+    sums = [
+        rows.groupBy(AWARDING_AGENCY, L1).agg(
+            F.count("*").alias(f"{side}_rows"), F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias(f"{side}_obligation")
+        )
+        for side, rows in sides.items()
+    ]
+    both = sums[0].unionByName(sums[1], allowMissingColumns=True).groupBy(AWARDING_AGENCY, L1).agg(
+        *[F.coalesce(F.sum(f"{side}_rows"), F.lit(0)).alias(f"{side}_rows") for side in sides],
+        *[F.coalesce(F.sum(f"{side}_obligation"), F.lit(0.0)).alias(f"{side}_obligation") for side in sides],
+    )
+    before, after = F.col("earlier_obligation"), F.col("later_obligation")
+    return both.withColumn("change_share", F.when(F.round(before, 2) > 0, (after - before) / before))

@@ -24,7 +24,7 @@ N_CHANGES = "n_changes"
 OPEN_DAYS = f"day date, {L1} string, n_rows bigint, total_obligation double, greatest_stamp timestamp"
 
 
-def _each_batch(
+def each_batch(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str
 ) -> StreamingQuery:
     """Start a query that passes what has arrived to ``process`` and then ends."""
@@ -86,7 +86,7 @@ class LatestByKey:
         self.table.replace(latest.select(KEY, "_latest.*", N_CHANGES), batch_id)
 
     def start(self, spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str) -> StreamingQuery:
-        return _each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
+        return each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -145,7 +145,7 @@ class DailySpendByLevel1:
         still_open.write.mode("overwrite").parquet(f"{self.state}/{batch_id % 2}")
 
     def start(self, spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str) -> StreamingQuery:
-        return _each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
+        return each_batch(file_stream(spark, landing_dir, schema), self.process, checkpoint_dir)
 
     def closed_days(self) -> DataFrame:
         """Days that can no longer change, each written by the batch that closed it."""
@@ -182,7 +182,7 @@ def start_exclusion_alerts(
         alerts = fresh.groupBy(CHANGE_SEQ, KEY).agg(F.min(L3).alias(L3))
         write_batch(alerts, out_dir, batch_id)
 
-    return _each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)
+    return each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)
 
 
 def start_archive_ingest(
@@ -195,4 +195,4 @@ def start_archive_ingest(
         write_batch(typed_archive(batch), typed_dir, batch_id)
         write_batch(archive_quarantine(batch), quarantine_dir, batch_id)
 
-    return _each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)
+    return each_batch(file_stream(spark, landing_dir, schema), process, checkpoint_dir)

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendcat.functions.parsing import utc_date
+from spendcat.operators.deltas import STATE_COLUMNS
 from spendcat.plans.categorize import categorize_spend
 from spendcat.plans.core import categorized_table
 from spendcat.plans.ingest import archive_quarantine, typed_archive
 from spendcat.schema import L1
+from spendcat.sources.keyed import KeyedTable
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table
-from spendcat.streaming import jobs
+from spendcat.streaming import ceilings, jobs
 from spendcat.streaming.batches import drop_batch, read_batches, run_available
+from spendcat.streaming.ceilings import CeilingAlerts
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +140,53 @@ def test_each_day_is_written_once_when_it_closes(spark, tables, scratch_dir, mon
     assert {day for day, _ in written} == {r["day"] for r in expected.collect() if r["day"] < limit}
 
 
+def test_ceiling_alerts_survive_stops(spark, scratch_dir, monkeypatch):
+    """Made-up awards on two contracts with a ceiling of 100."""
+    columns = [*STATE_COLUMNS, "change_seq", "correction_delete_ind", "delta_file_date"]
+    types = {"last_modified_date": "timestamp", "change_seq": "bigint", "delta_file_date": "date"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
+    names = ["contract_transaction_unique_key", "award_id_piid", "federal_action_obligation", "change_seq", "delta_file_date", "correction_delete_ind"]
+
+    def rows(*values):
+        common = {"award_or_idv_flag": "AWARD", "product_or_service_code": "R408", "last_modified_date": dt.datetime(2024, 1, 1)}
+        return spark.createDataFrame([tuple((common | dict(zip(names, v))).get(c) for c in columns) for v in values], schema)
+
+    day = lambda n: dt.date(2024, 1, n)
+    archive = rows(("k1", "OVER", "150"), ("k2", "LATER", "60"), ("k3", "FREE", "999"), ("k4", None, "999"))
+    inventory = spark.createDataFrame([("OVER", 100.0), ("LATER", 100.0), ("LATER", 50.0), ("FREE", None)], "unique_contract_id string, ceiling_amount double")
+    changes = rows(
+        ("k5", "LATER", "40", 1, day(1), None),  # exactly at the ceiling
+        ("k6", "LATER", "5", 3, day(2), None), ("k1", "OVER", "1", 4, day(2), None),
+        ("k6", "LATER", "900", 2, day(3), None),  # older than what came before
+        ("k2", "LATER", "60", 5, day(3), "D"),
+        ("k3", "LATER", "70", 6, day(4), None),  # moves to another contract; over again, but no new alert
+    )
+    alerts = lambda: CeilingAlerts(spark, f"{scratch_dir}/state", inventory)
+    run = lambda: run_available(alerts().start(spark, f"{scratch_dir}/landing", changes.schema, f"{scratch_dir}/cp"))
+    alerts().begin(archive)
+    _land(changes, "delta_file_date", f"{scratch_dir}/landing", [day(1)])
+    run()
+
+    # Stops between the two tables, and after both but before the alerts are written.
+    _land(changes, "delta_file_date", f"{scratch_dir}/landing", [day(2), day(3)])
+    replace = KeyedTable.replace
+    monkeypatch.setattr(KeyedTable, "replace", lambda table, *args: 1 / 0 if table.key != "unique_contract_id" else replace(table, *args))
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    monkeypatch.setattr(ceilings, "write_batch", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+    _land(changes, "delta_file_date", f"{scratch_dir}/landing", [day(4)])
+    run()
+
+    assert {tuple(r) for r in alerts().read().collect()} == {("OVER", 100.0, None, 150.0, 1.0), ("LATER", 100.0, day(2), 105.0, 115.0)}
+    raised = spark.read.parquet(alerts().alerts)
+    assert {(r["unique_contract_id"], r["over_since"]) for r in raised.collect()} == {("OVER", None), ("LATER", day(2))} and raised.count() == 2
+
+
 def test_excluded_keys_are_distinct(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     keys = jobs.excluded_keys(categorized_table(spark, d))
