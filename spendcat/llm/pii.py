@@ -1,15 +1,18 @@
 """Personal data in text: patterns propose spans, checksums confirm them, nearby words adjust the score.
 
 E-mail addresses, IP addresses, payment cards (Luhn) and international phone numbers are always
-reported when their pattern and check hold. IBANs need their country's length and a mod-97 check.
-Social security numbers and national phone numbers look like many harmless numbers, so they are
-reported only when a word near them names what they are. Offsets count code points; ends are exclusive.
+reported when their pattern and check hold; nearby words only move their score. IBANs need their
+country's length and a mod-97 check. Social security numbers and national phone numbers look like many
+harmless numbers, so they are reported only when a word near them names what they are. Offsets count
+code points; ends are exclusive.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,11 +48,26 @@ IBAN_LENGTHS = {
 IBAN = re.compile(
     r"(?<![A-Za-z0-9])(?:" + "|".join(f"{c}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for c, n in IBAN_LENGTHS.items()) + ")"
 )
+CONTEXT_SHIFT = 0.3
+PHONE_WORDS = "phone|tel|telephone|call|mobile|cell|fax"
+# Words that name a kind, and words that name something harmless of the same form.
 CONTEXT_WORDS = {
-    "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.IGNORECASE),
-    "ssn": re.compile(r"\b(?:ssn|social security)\b", re.IGNORECASE),
-    "national_phone": re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax)\b", re.IGNORECASE),
+    "email": "e-?mail|mail|contact|write",
+    "ip": "ip|host|server|client|login|address",
+    "card": "card|credit|debit|visa|mastercard|amex|payment",
+    "phone": PHONE_WORDS,
+    "iban": "iban|account|bank|konto|compte|cuenta",
+    "ssn": "ssn|social security",
+    "national_phone": PHONE_WORDS,
 }
+HARMLESS_WORDS = {
+    "email": "example|noreply",
+    "ip": "version|release|build|section|chapter",
+    "card": "isbn|serial|order|tracking",
+}
+CONTEXT, HARMLESS = (
+    {kind: re.compile(rf"\b(?:{words})\b", re.IGNORECASE) for kind, words in table.items()} for table in (CONTEXT_WORDS, HARMLESS_WORDS)
+)
 
 
 def luhn(digits: str) -> bool:
@@ -86,33 +104,46 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
         match = IBAN.search(text, match.end() if confirmed else match.start() + 1)
 
 
+def with_context(text: str, kind: str, start: int, end: int, score: float) -> tuple[str, int, int, float]:
+    """The span with its score raised or lowered by the words around it, within 0 and 1."""
+    around = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
+    if CONTEXT[kind].search(around):
+        score += CONTEXT_SHIFT
+    if kind in HARMLESS and HARMLESS[kind].search(around):
+        score -= CONTEXT_SHIFT
+    return kind, start, end, round(min(max(score, 0.0), 1.0), 2)
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) by kind, then start."""
     text = text or ""
-    spans = [("email", a, b, 0.9) for a, b in emails(text)]
+    spans = [("email", a, b, 0.7) for a, b in emails(text)]
     if not DIGIT.search(text):
-        return spans
+        return [with_context(text, *s) for s in spans]
     for m in IP.finditer(text):
         parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
         if all(len(part) <= 3 and int(part) <= 255 for part in parts):
-            spans.append(("ip", *m.span(), 0.7))
+            spans.append(("ip", *m.span(), 0.6))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):
-            spans.append(("card", *m.span(), 0.9))
+            spans.append(("card", *m.span(), 0.7))
     for m in PHONE.finditer(text):
         if 9 <= len(DIGIT.findall(m[0])) <= 15:
-            spans.append(("phone", *m.span(), 0.8))
-    taken = [(a, b) for _, a, b, _ in spans]
+            spans.append(("phone", *m.span(), 0.7))
+
+    # A further span counts only where none of these lies: of those that start before its end, the last to end tells.
+    by_start = sorted((a, b) for _, a, b, _ in spans)
+    last_ends = list(accumulate((b for _, b in by_start), max))
     more = [("iban", a, b, 0.7) for a, b in ibans(text)]
     more += [("ssn", *m.span(), 0.3) for m in SSN.finditer(text)]
     more += [("national_phone", *m.span(), 0.3) for m in NATIONAL_PHONE.finditer(text)]
     for kind, start, end, score in more:
-        around = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
-        score += 0.3 if CONTEXT_WORDS[kind].search(around) else 0.0
-        if score >= MIN_SCORE and not any(a < end and start < b for a, b in taken):
+        before = bisect_left(by_start, (end, 0))
+        if not before or last_ends[before - 1] <= start:
             spans.append((kind, start, end, score))
-    return spans
+    judged = [with_context(text, *s) for s in spans]
+    return [s for s in judged if s[0] in BASE_KINDS or s[3] >= MIN_SCORE]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "pii_spans") -> DataFrame:
