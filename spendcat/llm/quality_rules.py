@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+SCRATCH = ("_words", "_lines", "_windows", "_sorted", "_starts")
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -76,6 +77,9 @@ def _repeated_windows(docs: DataFrame) -> DataFrame:
 
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the counts and ratios that thresholds refer to."""
+    longer = "_" * max(map(len, docs.columns))  # names with this prefix are new
+    set_aside = {c: longer + c for c in docs.columns if c.lower() in SCRATCH}
+    docs, text = docs.withColumnsRenamed(set_aside), set_aside.get(text, text)
     whole = F.coalesce(F.col(text), F.lit(""))
     with_word = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.withColumns(
@@ -106,7 +110,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
             "dup_line_ratio": F.coalesce(F.try_divide("n_dup_lines", "n_lines"), F.lit(0.0)),
         }
     )
-    return docs.drop("_words", "_lines", "_windows", "_sorted", "_starts")
+    return docs.drop(*SCRATCH).withColumnsRenamed({new: old for old, new in set_aside.items()})
 
 
 def fails(threshold: Threshold) -> Column:
