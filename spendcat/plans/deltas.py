@@ -45,7 +45,8 @@ class CurrentArchive:
         if last is None:
             return
         latest = latest_changes(new)
-        known = self.table.sharing_keys(latest).select(KEY, F.col(CHANGE_SEQ).alias("_known"))
+        # Rows of the archive itself (version 0) have no sequence number, so any change is newer.
+        known = self.table.sharing_keys(latest, 0).select(KEY, F.col(CHANGE_SEQ).alias("_known"))
         newer = F.col("_known").isNull() | (F.col(CHANGE_SEQ) > F.col("_known"))
         self.table.replace(state_rows(latest.join(known, KEY, "left").filter(newer)), last)
 
@@ -89,9 +90,8 @@ class IncrementalCategorizer:
 
     def _catch_up(self) -> None:
         """Categorize what the archive has changed since; that includes changes from before a stop."""
-        rows, done = self.archive.table.read(), self.table.version()
-        if done is not None:
-            rows = rows.filter(F.col(VERSION) > done)
+        done = self.table.version()
+        rows = self.archive.table.read(after=done)
         live = categorize_spend(live_rows(rows).select(*STATE_COLUMNS), *self.lookups).withColumn(DELETED, F.lit(False))
         if done is not None:
             # One marked row for each changed key takes the old rows' place even if nothing is left to categorize.

@@ -82,6 +82,20 @@ def test_a_batch_rewrites_only_the_ranges_it_touches(spark, scratch_dir):
     assert got == sorted([(i, "old") for i in range(100) if i != 7] + [(7, "new"), (7, "twice"), (500, "added")])
 
 
+def test_a_batch_for_all_ranges_leaves_older_rows_in_their_files(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir, "id", ranges=2)
+    table.replace(spark.range(40).withColumn("value", F.lit(0)), 0)
+    files = lambda: {r.id: r.file for r in table.read().select("id", F.input_file_name().alias("file")).collect()}
+    before = files()
+    for version in (1, 2):
+        table.replace(spark.range(20).withColumn("value", F.lit(version)), version)
+    assert {i: f for i, f in files().items() if i >= 20} == {i: f for i, f in before.items() if i >= 20}
+    assert sorted((r.id, r.value) for r in table.read().collect()) == [(i, 2 if i < 20 else 0) for i in range(40)]
+    asked = spark.createDataFrame([(3,), (30,), (99,)], "id long")
+    assert sorted((r.id, r.value) for r in table.sharing_keys(asked).collect()) == [(3, 2), (30, 0)]
+    assert {(r.id, r.value) for r in table.read(after=1).collect()} == {(i, 2) for i in range(20)}
+
+
 def test_incremental_resumes_and_matches_one_batch(spark, inputs, scratch_dir):
     tables, d = inputs
     batches = change_batches(tables[DELTAS])
