@@ -57,6 +57,17 @@ def test_lookup_tsv_requires_columns(spark, scratch_dir):
         read_lookup_tsv(spark, path, ["psc_code", "v2_level_1_category", "v2_level_2_category"], "taxonomy")
 
 
+def test_tsv_of_many_rows_is_cut_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("spendcat.sources.sinks.ROWS_PER_FILE", 4)
+    rows = [(i, f"two\nlines {i}") for i in range(10)]
+    df = spark.createDataFrame(rows, "i int, t string").coalesce(1)
+    for name, single_file, n_files in (("cut", False, 3), ("single", True, 1)):
+        out = os.path.join(scratch_dir, name)
+        write_tsv(df, out, single_file=single_file)
+        assert len([f for f in os.listdir(out) if f.startswith("part-")]) == n_files
+        assert sorted(tuple(r) for r in read_categorized_tsv(spark, out, df.schema).collect()) == rows
+
+
 def test_tsv_round_trip_and_existing_path(spark, scratch_dir):
     df = spark.createDataFrame(
         [("a\tb", "", 1.5), ("  padded  ", None, None), ('say "hi"', "x\ny", -2.0)],
