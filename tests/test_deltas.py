@@ -35,6 +35,18 @@ def test_batches_equal_one_pass(inputs):
     assert canon_rows(one.collect()) == canon_rows(merged_archive(state).collect())
 
 
+def test_each_side_of_a_merge_is_shuffled_once(spark, inputs):
+    tables, _ = inputs
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = apply_changes(initial_state(tables[ARCHIVE]), tables[DELTAS])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_merge_matches_reference_sql(spark, inputs):
     _, d = inputs
     assert_same(deltas.merge_archive_deltas_job(spark, d), d, deltas_sql.MERGED_ARCHIVE_SQL)
