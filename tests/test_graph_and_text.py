@@ -1,9 +1,12 @@
 """Connected components and near-duplicate texts against brute force on rows built here."""
 
 import itertools
+import random
+
+from pyspark.sql import functions as F
 
 from spendcat.operators.graph import component_sizes, connected_components
-from spendcat.operators.neardup import near_duplicate_pairs
+from spendcat.operators.neardup import greatest_similarity, near_duplicate_pairs, shingle_bits, shingles
 
 
 def _components(nodes, edges):
@@ -91,6 +94,21 @@ def test_near_duplicates_against_all_pairs(spark):
         assert abs(sim - expected[pair]) < 1e-12
 
 
+def test_similarity_bound_drops_unlike_texts_only(spark):
+    pick = random.Random(5)
+    base = [" ".join(pick.choices("abcdefghij", k=pick.randrange(5, 80))) for _ in range(40)]
+    texts = base + [t + " k" for t in base] + [t[4:] + " l" for t in base]
+    df = spark.createDataFrame([(i, t, t.split()) for i, t in enumerate(texts)], "id int, text string, words array<string>")
+    sets = df.select("id", "text", shingles(F.col("words")).alias("sh"))
+    sets = sets.select("id", "text", F.size("sh").alias("size"), shingle_bits(F.col("sh")).alias("bits")).cache()
+    pairs = sets.alias("a").join(sets.alias("b"), F.col("a.id") < F.col("b.id"))
+    pairs = pairs.select("a.text", F.col("b.text").alias("other"), greatest_similarity("a", "b").alias("bound")).collect()
+    exact = [_jaccard(p.text, p.other) for p in pairs]
+    assert all(p.bound >= j - 1e-12 for p, j in zip(pairs, exact, strict=True))
+    unlike = [p.bound < 0.7 for p, j in zip(pairs, exact, strict=True) if j < 0.3]
+    assert sum(unlike) > 0.9 * len(unlike)
+
+
 def test_vendor_clusters_against_union_find(spark):
     from spendcat.plans.analytics import vendor_clusters
 
