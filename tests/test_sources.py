@@ -1,5 +1,6 @@
 """File cases: CSV quoting, line breaks, leading zeros, reordered headers, TSV output."""
 
+import itertools
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from spendcat.functions.parsing import parse_amount
 from spendcat.functions.text import currency
 from spendcat.plans.ingest import archive_quarantine, read_categorized_tsv, typed_archive
 from spendcat.schema import MissingColumnError
-from spendcat.sources.delimited import read_archive_parts, read_lookup_tsv, union_archive_parts
+from spendcat.sources.delimited import header_lines, read_archive_parts, read_lookup_tsv, union_archive_parts
 from spendcat.sources.sinks import write_tsv
 
 HEADER_A = "award_id_piid,award_description,federal_action_obligation,product_or_service_code\n"
@@ -36,11 +37,27 @@ def test_csv_parts_quotes_newlines_zeros_and_order(spark, scratch_dir):
     assert len(rows) == 3
 
 
+def test_csv_parts_of_many_column_orders_are_one_scan(spark, scratch_dir):
+    paths = []
+    for i, order in enumerate(itertools.permutations(REQUIRED + ["other"])):
+        record = {c: f'"{c}, {i}"' for c in order} | {"federal_action_obligation": ""}
+        text = "\r\n".join([",".join(order), ",".join(record[c] for c in order), ""])
+        paths.append(_write(os.path.join(scratch_dir, f"part {i}.csv"), text))
+    df = read_archive_parts(spark, paths, REQUIRED)
+    expected = {tuple(None if c == "federal_action_obligation" else f"{c}, {i}" for c in REQUIRED) for i in range(len(paths))}
+    assert {tuple(r) for r in df.collect()} == expected
+    assert len(header_lines(spark, paths)) == len(paths)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_missing_column_names_part_and_column(spark, scratch_dir):
     a = _write(os.path.join(scratch_dir, "a.csv"), HEADER_A + "1,x,1,8465\n")
     bad = _write(os.path.join(scratch_dir, "bad.csv"), "award_id_piid,award_description\n1,x\n")
     with pytest.raises(MissingColumnError, match="bad.csv.*federal_action_obligation"):
         read_archive_parts(spark, [a, bad], REQUIRED)
+    empty = _write(os.path.join(scratch_dir, "no header.csv"), "")
+    with pytest.raises(MissingColumnError, match="no%20header.csv.*federal_action_obligation"):
+        read_archive_parts(spark, [a, empty], REQUIRED)
 
 
 def test_union_by_name_any_number_of_parts(spark):
