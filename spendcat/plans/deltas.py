@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from spendcat.operators.catalog import DEFAULT_RULES
 from spendcat.operators.deltas import DELETED, STATE_COLUMNS, initial_state, latest_changes, live_rows, merged_archive, state_rows
+from spendcat.operators.prepare import contract_id
 from spendcat.operators.rules import Rule
 from spendcat.plans.categorize import categorize_spend
-from spendcat.schema import CHANGE_SEQ, DELTA_FILE_DATE, KEY, L1, L2, L3
+from spendcat.schema import CHANGE_SEQ, CONTRACT_ID, DELTA_FILE_DATE, KEY, L1, L2, L3
 from spendcat.sources.keyed import RANGE, VERSION, KeyedTable
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table, work_dir
 
@@ -92,7 +93,11 @@ class IncrementalCategorizer:
         """Categorize what the archive has changed since; that includes changes from before a stop."""
         done = self.table.version()
         rows = self.archive.table.read(after=done)
-        live = categorize_spend(live_rows(rows).select(*STATE_COLUMNS), *self.lookups).withColumn(DELETED, F.lit(False))
+        inventory, *others = self.lookups
+        if done is not None:
+            # The inventory is copied for its join, so a delivery only takes the contracts that it needs.
+            inventory = inventory.join(rows.select(contract_id().alias(CONTRACT_ID)).distinct(), CONTRACT_ID, "left_semi")
+        live = categorize_spend(live_rows(rows).select(*STATE_COLUMNS), inventory, *others).withColumn(DELETED, F.lit(False))
         if done is not None:
             # One marked row for each changed key takes the old rows' place even if nothing is left to categorize.
             live = live.unionByName(rows.select(KEY, F.lit(True).alias(DELETED)), allowMissingColumns=True)

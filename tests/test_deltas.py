@@ -6,9 +6,11 @@ import pytest
 from compare import assert_same, canon_rows
 from pyspark.sql import functions as F
 
-from spendcat.operators.deltas import apply_changes, initial_state, merged_archive
+from spendcat.operators.deltas import STATE_COLUMNS, apply_changes, initial_state, merged_archive
 from spendcat.plans import deltas, deltas_sql
+from spendcat.plans.categorize import categorize_spend
 from spendcat.plans.deltas import CurrentArchive, IncrementalCategorizer, change_batches
+from spendcat.schema import CHANGE_KIND, CHANGE_SEQ, DELTA_FILE_DATE, KEY, LAST_MODIFIED
 from spendcat.sources.keyed import KeyedTable
 from spendcat.sources.tables import ARCHIVE, DELTAS, INVENTORY, TAXONOMY, read_table
 
@@ -128,6 +130,33 @@ def test_incremental_resumes_and_matches_one_batch(spark, inputs, scratch_dir):
     assert canon_rows(single.current().collect()) == canon_rows(second.current().collect())
 
 
+def test_a_delivery_takes_only_its_contracts_from_the_inventory(spark, scratch_dir, monkeypatch):
+    def transactions(*ids):
+        values = {"award_or_idv_flag": "AWARD", "product_or_service_code": "7030", LAST_MODIFIED: "2019-01-01"}
+        rows = [values | {KEY: f"K{i}", "award_id_piid": f"A{i}"} for i in ids]
+        return spark.createDataFrame([[r.get(c) for c in STATE_COLUMNS] for r in rows], ", ".join(f"{c} string" for c in STATE_COLUMNS))
+
+    inventory = spark.createDataFrame([(f"A{i}", f"contract {i}") for i in range(50)], "unique_contract_id string, contract_name string")
+    taxonomy = spark.createDataFrame(
+        [("7030", "IT", "Software", "Any")],
+        "psc_code string, v2_level_1_category string, v2_level_2_category string, v2_level_3_category string",
+    )
+    sizes = []
+
+    def categorize(rows, inventory, *others):
+        sizes.append(inventory.count())
+        return categorize_spend(rows, inventory, *others)
+
+    monkeypatch.setattr(deltas, "categorize_spend", categorize)
+    runner = IncrementalCategorizer(spark, scratch_dir, inventory, taxonomy)
+    runner.start(transactions(*range(10)))
+    change = {CHANGE_SEQ: F.lit(1).cast("long"), CHANGE_KIND: F.lit("U"), DELTA_FILE_DATE: F.lit("2019-11-01").cast("date")}
+    runner.apply(transactions(3, 20, 99).withColumns(change))
+    assert sizes == [50, 2]
+    names = {r[KEY]: r["contract_name"] for r in runner.current().collect()}
+    assert names == {f"K{i}": f"contract {i}" for i in [*range(10), 20]} | {"K99": None}
+
+
 def test_diff_statuses(spark, inputs):
     _, d = inputs
     diff = deltas.categorization_diff_after_deltas_job(spark, d)
