@@ -110,6 +110,19 @@ def test_a_batch_for_all_ranges_leaves_older_rows_in_their_files(spark, scratch_
     assert {(r.id, r.value) for r in table.read(after=1).collect()} == {(i, 2) for i in range(20)}
 
 
+def test_versions_are_known_without_reading_rows(spark, scratch_dir, monkeypatch):
+    table = KeyedTable(spark, scratch_dir, "id", ranges=2)
+    assert table.version() is None
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "id long")  # a repeated and a null key
+    for version in (0, 9, 10):
+        table.replace(keys, version)
+    table.replace(keys.limit(0), 11)  # writes no rows, so it leaves no version
+    assert sorted((r.id or 0, r.version) for r in table.read().collect()) == [(0, 0), (0, 9), (0, 10), (1, 10), (1, 10)]
+    monkeypatch.setattr(KeyedTable, "_written", lambda *_: 1 / 0)
+    assert table.version() == 10
+    assert KeyedTable(spark, scratch_dir, "id", ranges=2).version() == 10
+
+
 def test_incremental_resumes_and_matches_one_batch(spark, inputs, scratch_dir):
     tables, d = inputs
     batches = change_batches(tables[DELTAS])
