@@ -39,18 +39,22 @@ def categorize_by_key_replacement(enriched: DataFrame, rules: Sequence[Rule]) ->
     non-null key some rule matched, exactly the relabelled matches of the
     highest such rule; keys no rule matched keep their rows. A null key
     removes nothing, so such a row stays and is added once more by every rule
-    that matches it. Each row carries its matching rules, one aggregation
-    finds the highest of each key, and one join brings it back.
+    that matches it. One aggregation finds the highest rule of each key, and an
+    anti join drops the rows that it outranks. As the rules only test transaction
+    columns, Spark moves this join ahead of those that enriched the rows, and so
+    shuffles the rows by key before they are widened.
     """
-    rows = enriched.withColumn("_matched", matched_rule_ids(rules))
-    last_rule = rows.filter(F.col(KEY).isNotNull() & (F.size("_matched") > 0)).groupBy(KEY)
-    last_rule = last_rule.agg(F.max(F.array_max("_matched")).alias("_last"))
-    joined = rows.join(last_rule, KEY, "left")
+    matched = matched_rule_ids(rules)
+    hits = enriched.select(F.col(KEY).alias("_key"), matched.alias("_matched"))
+    hits = hits.filter(F.col("_key").isNotNull() & (F.size("_matched") > 0))
+    last_rule = hits.groupBy("_key").agg(F.max(F.array_max("_matched")).alias("_last"))
+    is_outranked = ~F.coalesce(F.array_max(matched) >= F.col("_last"), F.lit(False))
+    kept = enriched.join(last_rule, (F.col(KEY) == F.col("_key")) & is_outranked, "left_anti").withColumn("_matched", matched)
     as_it_is = F.array(F.lit(None).cast("string"))
     takes = (
         F.when(F.col(KEY).isNull(), F.concat(as_it_is, "_matched"))
-        .when(F.col("_last").isNull(), as_it_is)
-        .otherwise(F.filter("_matched", lambda r: r == F.col("_last")))
+        .when(F.size("_matched") == 0, as_it_is)
+        .otherwise(F.filter("_matched", lambda r: r == F.array_max("_matched")))
     )
-    taken = joined.withColumn(RULE_ID, F.explode(takes))
+    taken = kept.withColumn(RULE_ID, F.explode(takes))
     return blank_excluded_level2(relabelled(taken, rules).select(*enriched.columns))

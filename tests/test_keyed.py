@@ -28,7 +28,12 @@ def _canon(df):
 
 
 def test_replacement_closed_form_equals_fold(spark):
-    enriched = enriched_frame(spark, _rows())
+    contested = [  # one key, three rules
+        enriched_row("K5", "6350", description="radio"),
+        enriched_row("K5", "8470", description="body armor", defense="awarding"),
+        enriched_row("K5", "R431", naics="923130"),
+    ]
+    enriched = enriched_frame(spark, _rows() + contested)
     folded = enriched
     for rule in DEFAULT_RULES:
         matches = rule_matches(enriched, (rule,)).drop("rule_id")

@@ -1,6 +1,7 @@
 """Plan checks: one scan per input, pruned columns, no Python UDF, no shuffle in the rules."""
 
 import os
+import re
 
 from spendcat.plans.analytics import description_near_duplicates_job
 from spendcat.plans.core import categorize_by_key_replacement_job, categorize_spend_job
@@ -37,3 +38,8 @@ def test_near_duplicates_read_three_columns(spark, data_root):
     scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
     columns = "[contract_transaction_unique_key#", "award_description#", "last_modified_date#"
     assert scans and all(line.split("FileScan parquet ")[1].split("]")[0].count("#") == len(columns) for line in scans)
+
+
+def test_replaced_rows_are_dropped_before_they_are_enriched(spark, small_dir):
+    plan = categorize_by_key_replacement_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join (\w+)", plan) == ["LeftOuter", "LeftOuter", "LeftAnti"]
