@@ -123,6 +123,18 @@ def test_versions_are_known_without_reading_rows(spark, scratch_dir, monkeypatch
     assert KeyedTable(spark, scratch_dir, "id", ranges=2).version() == 10
 
 
+def test_rows_of_one_later_version_are_read_as_they_are(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir, "id", ranges=2)
+    for version, ids in enumerate([(1, 2, 3), (1, 2, None), (2, 2, None)]):
+        table.replace(spark.createDataFrame([(i,) for i in ids], "id long"), version)
+    read = lambda after: sorted((r.id or 0, r.version) for r in table.read(after).collect())
+    assert read(0) == [(0, 1), (0, 2), (1, 1), (2, 2), (2, 2)]
+    assert read(1) == [(0, 2), (2, 2), (2, 2)]
+    assert read(2) == []
+    plan = table.read(after=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_incremental_resumes_and_matches_one_batch(spark, inputs, scratch_dir):
     tables, d = inputs
     batches = change_batches(tables[DELTAS])
